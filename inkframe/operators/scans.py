@@ -3,8 +3,11 @@
 Each output value depends on the previous *output* (smoothing rounds at every
 step, thinning compares with the last *kept* point), so neither ``lag`` nor a
 window frame can express them.  They run as an ``aggregate`` fold over the
-stroke's packed point array: exact decimal arithmetic, evaluated in the JVM, in
-parallel across strokes, with no Python worker and no extra shuffle.
+stroke's packed point array, evaluated in the JVM, in parallel across strokes,
+with no Python worker and no extra shuffle.  Inside the fold coordinates are
+exact integers in units of 10^-4 (the decimal(8,4) grid), so each step is
+long arithmetic with explicit half-away-from-zero rounding instead of decimal
+object arithmetic.
 
 Spark arrays are immutable, so appending one element copies the array; a plain
 fold that collects its output is quadratic in the stroke length.  The fold is
@@ -28,30 +31,65 @@ DEFAULT_ALPHA = Decimal("0.8")
 DEFAULT_TAU = 2
 
 
-def _dec(value) -> Decimal:
-    return value if isinstance(value, Decimal) else Decimal(str(value))
+# Coordinates have four decimals; the fold works on them as exact integers in
+# units of 10^-4, which keeps every step in cheap long arithmetic.
+SCALE = 10_000
 
 
-def _smooth_step(prev: Column, raw: Column, alpha: Decimal) -> Column:
-    """round4(alpha * prev + (1 - alpha) * raw), halves away from zero."""
-    if alpha == 0:
+def _dec(value):
+    """Parameters are exact decimals, or columns (one value per row)."""
+    if isinstance(value, (Column, Decimal)):
+        return value
+    return Decimal(str(value))
+
+
+def _alpha_units(alpha) -> tuple[object, int]:
+    """alpha as an integer numerator over a power-of-ten denominator.
+
+    A column alpha must be a decimal with one fractional digit (the grid form).
+    """
+    if isinstance(alpha, Column):
+        return (alpha * 10).cast("long"), 10
+    alpha = _dec(alpha)
+    exp = -alpha.as_tuple().exponent if alpha.as_tuple().exponent < 0 else 0
+    den = 10 ** exp
+    return int(alpha * den), den
+
+
+def _div_round_half_away(num: Column, den: int) -> Column:
+    """Exact integer num / den, rounded half away from zero (den > 0)."""
+    if den == 1:
+        return num
+    twice = F.abs(num) * 2 + F.lit(den)
+    q = ((twice - F.pmod(twice, F.lit(2 * den))) / F.lit(2 * den)).cast("long")
+    return F.when(num < 0, -q).otherwise(q)
+
+
+def _smooth_step(prev: Column, raw: Column, units) -> Column:
+    """round4(alpha * prev + (1 - alpha) * raw) on scaled integers."""
+    a, den = units
+    if not isinstance(a, Column) and a == 0:
         return raw
-    return (F.lit(alpha) * prev + F.lit(1 - alpha) * raw).cast(COORD_TYPE)
+    num = prev * a + raw * (F.lit(den) - a)
+    return _div_round_half_away(num, den)
 
 
 def _far_enough(dx: Column, dy: Column, tau, metric: str) -> Column:
-    """Thinning test between a candidate and the last kept point.
+    """Thinning test between a candidate and the last kept point (scaled units).
 
-    ``euclid``: distance strictly greater than tau, differences taken in
-    decimal and the root in double.  ``square``: either axis moved by at least
-    tau, compared exactly.
+    ``euclid``: distance strictly greater than tau, with the exact decimal
+    differences converted to double before squaring and taking the root.
+    ``square``: either axis moved by at least tau, compared exactly.
     """
     if metric == "euclid":
-        ddx = dx.cast("double")
-        ddy = dy.cast("double")
-        return F.sqrt(ddx * ddx + ddy * ddy) > F.lit(float(tau))
+        ddx = dx.cast("double") / F.lit(float(SCALE))
+        ddy = dy.cast("double") / F.lit(float(SCALE))
+        limit = tau.cast("double") if isinstance(tau, Column) else F.lit(float(tau))
+        return F.sqrt(ddx * ddx + ddy * ddy) > limit
     if metric == "square":
-        return F.greatest(F.abs(dx), F.abs(dy)) >= F.lit(_dec(tau))
+        limit = ((tau * SCALE).cast("long") if isinstance(tau, Column)
+                 else F.lit(int(_dec(tau) * SCALE)))
+        return F.greatest(F.abs(dx), F.abs(dy)) >= limit
     raise ValueError(f"unknown thinning metric {metric!r}")
 
 
@@ -59,64 +97,98 @@ def _point(pos: Column, x: Column, y: Column) -> Column:
     return F.struct(pos.alias("pos"), x.alias("x"), y.alias("y"))
 
 
-StateFn = Callable[[Column, Column], tuple[dict[str, Column], Column]]
+def _to_units(p: Column) -> Column:
+    return _point(p["pos"], (p["x"] * SCALE).cast("long"), (p["y"] * SCALE).cast("long"))
+
 
+def _from_units(arr: Column) -> Column:
+    def conv(v: Column) -> Column:
+        return (v.cast("decimal(18,0)") / F.lit(SCALE)).cast(COORD_TYPE)
+    return F.transform(arr, lambda p: _point(p["pos"], conv(p["x"]), conv(p["y"])))
 
-def blocked_scan(items: Column, init: dict[str, Column], step: StateFn,
-                 first_out: Column, skip: int = 1) -> Column:
+
+Decide = Callable[[Column], Column]
+Advance = Callable[[Column, Column, Column], dict[str, Column]]
+
+
+def blocked_scan(items: Column, init: dict[str, Column], advance: Advance,
+                 decide: Decide, first_out: Column, skip: int = 1) -> Column:
     """Sequential scan over ``items`` after the first ``skip``, in O(n^1.5).
 
-    ``init`` is the state after the element ``first_out`` (which is always
-    emitted first); ``step(state, item)`` returns the next state and the
-    element to emit for ``item`` (null to emit nothing).  Returns the emitted
-    array in order.  ``items`` must be a column reference: it is read once per
-    block.
+    The state carries one *pending* point (``px, py, ppos``): the latest
+    item after its update.  Each step first decides from the state alone
+    whether the pending point is emitted (``decide(state)``), then computes the
+    next state with ``advance(state, item, emitted)``.  Deciding one step late
+    means every new value is computed once per step and only read back as a
+    state field, which keeps the interpreted lambda small.  ``first_out`` is
+    always emitted first; ``init`` is the state right after it (no pending
+    point).  Items reach ``advance`` and the output leaves in scaled integer
+    units.  ``items`` must be a column reference (read once per block).
     """
     n = F.greatest(F.size(items) - skip, F.lit(0))
     block = F.greatest(F.ceil(F.sqrt(n.cast("double"))), F.lit(1)).cast("int")
     n_blocks = F.ceil(n / block).cast("int")
     starts = F.sequence(F.lit(0), F.greatest(n_blocks - 1, F.lit(0)))
-    blocks = F.filter(F.transform(starts, lambda b: F.slice(items, b * block + 1 + skip, block)),
-                      lambda blk: F.size(blk) > 0)
+    blocks = F.filter(F.transform(starts, lambda b: F.transform(
+        F.slice(items, b * block + 1 + skip, block), _to_units)), lambda blk: F.size(blk) > 0)
     empty = F.slice(F.array(first_out), 1, 0)
-    names = list(init)
+    names = list(init) + ["px", "py", "ppos"]
+
+    def pending(state: Column) -> Column:
+        return _point(state["ppos"], state["px"], state["py"])
+
+    def emitted(state: Column) -> Column:
+        return state["ppos"].isNotNull() & decide(state)
 
     def outer(acc: Column, blk: Column) -> Column:
         inner_init = F.struct(*[acc[k].alias(k) for k in names], empty.alias("_out"))
 
         def inner(state: Column, item: Column) -> Column:
-            nxt, emit = step(state, item)
-            appended = F.when(emit.isNotNull(), F.array_append(state["_out"], emit)) \
+            emit = emitted(state)
+            nxt = advance(state, item, emit)
+            out = F.when(emit, F.array_append(state["_out"], pending(state))) \
                 .otherwise(state["_out"])
-            return F.struct(*[nxt[k].alias(k) for k in names], appended.alias("_out"))
+            return F.struct(*[nxt[k].alias(k) for k in names], out.alias("_out"))
 
         res = F.aggregate(blk, inner_init, inner)
         return F.struct(*[res[k].alias(k) for k in names],
                         F.array_append(acc["_outs"], res["_out"]).alias("_outs"))
 
+    def finish(acc: Column) -> Column:
+        tail = F.when(emitted(acc), F.array(pending(acc))).otherwise(empty)
+        return F.concat(F.flatten(acc["_outs"]), tail)
+
+    none = F.lit(None).cast("long")
     outer_init = F.struct(*[v.alias(k) for k, v in init.items()],
+                          none.alias("px"), none.alias("py"),
+                          F.lit(None).cast("int").alias("ppos"),
                           F.array(empty).alias("_outs"))
-    done = F.aggregate(blocks, outer_init, outer)
-    return F.concat(F.array(first_out), F.flatten(done["_outs"]))
+    return F.concat(F.array(first_out), F.aggregate(blocks, outer_init, outer, finish))
+
+
+def _first_units(pts: Column) -> Column:
+    return _to_units(F.element_at(pts, 1))
 
 
 def smoothed_array(pts: Column, alpha=DEFAULT_ALPHA) -> Column:
     """Exponentially smoothed copy of a packed point array (same length).
 
-    ``pts`` must be a column reference (it is read several times).
+    ``pts`` must be a column reference (it is read once per block).
     """
     alpha = _dec(alpha)
-    if alpha == 0:
+    if not isinstance(alpha, Column) and alpha == 0:
         return pts
-    first = F.element_at(pts, 1)
+    units = _alpha_units(alpha)
+    first = _first_units(pts)
 
-    def step(state: Column, p: Column):
-        sx = _smooth_step(state["sx"], p["x"], alpha)
-        sy = _smooth_step(state["sy"], p["y"], alpha)
-        return {"sx": sx, "sy": sy}, _point(p["pos"], sx, sy)
+    def advance(state: Column, p: Column, emit: Column) -> dict[str, Column]:
+        sx = _smooth_step(state["sx"], p["x"], units)
+        sy = _smooth_step(state["sy"], p["y"], units)
+        return {"sx": sx, "sy": sy, "px": sx, "py": sy, "ppos": p["pos"]}
 
-    scan = blocked_scan(pts, {"sx": first["x"], "sy": first["y"]}, step, first)
-    return F.when(F.size(pts) >= 1, scan)
+    scan = blocked_scan(pts, {"sx": first["x"], "sy": first["y"]}, advance,
+                        lambda state: F.lit(True), first)
+    return F.when(F.size(pts) >= 1, _from_units(scan))
 
 
 def thinned_array(pts: Column, alpha=DEFAULT_ALPHA, tau=DEFAULT_TAU,
@@ -129,18 +201,20 @@ def thinned_array(pts: Column, alpha=DEFAULT_ALPHA, tau=DEFAULT_TAU,
     ``alpha=0`` this thins the input as it is.  ``pts`` must be a column
     reference.
     """
-    alpha = _dec(alpha)
-    first = F.element_at(pts, 1)
+    units = _alpha_units(_dec(alpha))
+    first = _first_units(pts)
+
+    def decide(state: Column) -> Column:
+        return _far_enough(state["px"] - state["kx"], state["py"] - state["ky"], tau, metric)
 
-    def step(state: Column, p: Column):
-        sx = _smooth_step(state["sx"], p["x"], alpha)
-        sy = _smooth_step(state["sy"], p["y"], alpha)
-        keep = _far_enough(sx - state["kx"], sy - state["ky"], tau, metric)
-        nxt = {"sx": sx, "sy": sy,
-               "kx": F.when(keep, sx).otherwise(state["kx"]),
-               "ky": F.when(keep, sy).otherwise(state["ky"])}
-        return nxt, F.when(keep, _point(p["pos"], sx, sy))
+    def advance(state: Column, p: Column, emit: Column) -> dict[str, Column]:
+        sx = _smooth_step(state["sx"], p["x"], units)
+        sy = _smooth_step(state["sy"], p["y"], units)
+        return {"sx": sx, "sy": sy,
+                "kx": F.when(emit, state["px"]).otherwise(state["kx"]),
+                "ky": F.when(emit, state["py"]).otherwise(state["ky"]),
+                "px": sx, "py": sy, "ppos": p["pos"]}
 
     init = {"sx": first["x"], "sy": first["y"], "kx": first["x"], "ky": first["y"]}
-    scan = blocked_scan(pts, init, step, first)
-    return F.when(F.size(pts) >= 1, scan)
+    scan = blocked_scan(pts, init, advance, decide, first)
+    return F.when(F.size(pts) >= 1, _from_units(scan))

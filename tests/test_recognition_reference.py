@@ -1,0 +1,48 @@
+"""Each recognition job against its DuckDB reference statement."""
+
+import pytest
+from compare import assert_same, duck_connection
+
+from inkframe.plans import recognition as R
+from inkframe.plans import recognition_sql as Q
+
+CASES = [
+    ("recognize_points", R.recognize_points, Q.RECOGNIZE_POINTS_SQL),
+    ("validate_points", R.validate_points, Q.VALIDATE_POINTS_SQL),
+    ("smooth_points", R.smooth_points, Q.SMOOTH_POINTS_SQL),
+    ("thin_points", R.thin_points, Q.THIN_POINTS_SQL),
+    ("cardinal_directions", R.cardinal_directions, Q.CARDINAL_DIRECTIONS_SQL),
+    ("direction_changes", R.direction_changes, Q.DIRECTION_CHANGES_SQL),
+    ("direction_sequence", R.direction_sequence, Q.DIRECTION_SEQUENCE_SQL),
+    ("direction_rules", R.direction_rules, Q.DIRECTION_RULES_SQL),
+    ("sector_directions", R.sector_directions, Q.SECTOR_DIRECTIONS_SQL),
+    ("sector_floor", R.sector_floor, Q.SECTOR_FLOOR_SQL),
+    ("find_corners", R.find_corners, Q.FIND_CORNERS_SQL),
+    ("sector_histogram", R.sector_histogram, Q.SECTOR_HISTOGRAM_SQL),
+    ("grid_cell", R.grid_cell, Q.GRID_CELL_SQL),
+    ("sql_grid_cell", R.sql_grid_cell, Q.GRID_CELL_SQL),
+    ("center_strokes", R.center_strokes, Q.CENTER_STROKES_SQL),
+    ("stroke_bounds", R.stroke_bounds, Q.STROKE_BOUNDS_SQL),
+    ("endpoint_cells", R.endpoint_cells, Q.ENDPOINT_CELLS_SQL),
+    ("corner_features", R.corner_features, Q.CORNER_FEATURES_SQL),
+    ("stage_counts", R.stage_counts, Q.STAGE_COUNTS_SQL),
+    ("candidate_list", R.candidate_list, Q.CANDIDATE_LIST_SQL),
+]
+
+
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def folder(request, data_root):
+    import os
+    return os.path.join(data_root, request.param)
+
+
+@pytest.fixture(scope="module")
+def con(folder):
+    return duck_connection(folder)
+
+
+@pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
+def test_matches_reference(spark, folder, con, name, job, sql):
+    n = assert_same(job(spark, folder), con, sql, name)
+    if folder.endswith("sf0.01"):
+        assert n > 0

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 from collections import Counter
 from decimal import Decimal
@@ -29,6 +30,8 @@ def _norm(v):
         return round(v, 9)
     if isinstance(v, Decimal):
         return float(v)
+    if isinstance(v, dt.datetime) and v.tzinfo is not None:
+        return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if hasattr(v, "asDict"):
@@ -46,11 +49,34 @@ def rows_of_duck(con, sql: str) -> Counter:
     return Counter(tuple(_norm(v) for v in row) for row in con.execute(sql).fetchall())
 
 
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def _pair_close(missing: Counter, extra: Counter) -> None:
+    """Cancel rows that differ only by float rounding in the last digits."""
+    for m in list(missing.elements()):
+        for e in list(extra):
+            if extra[e] and _close(m, e):
+                missing[m] -= 1
+                extra[e] -= 1
+                break
+    missing += Counter()
+    extra += Counter()
+
+
 def assert_same(spark_df, con, sql: str, label: str = "") -> int:
     got = rows_of_spark(spark_df)
     want = rows_of_duck(con, sql)
     missing = want - got
     extra = got - want
+    if missing and extra and sum(missing.values()) < 2000:
+        _pair_close(missing, extra)
+        missing, extra = +missing, +extra
     assert not missing and not extra, (
         f"{label}: {sum(missing.values())} missing, {sum(extra.values())} extra; "
         f"missing e.g. {list(missing)[:3]}, extra e.g. {list(extra)[:3]}")

@@ -57,12 +57,18 @@ def _alpha_units(alpha) -> tuple[object, int]:
 
 
 def _div_round_half_away(num: Column, den: int) -> Column:
-    """Exact integer num / den, rounded half away from zero (den > 0)."""
+    """Exact integer num / den, rounded half away from zero (den > 0).
+
+    The quotient is formed in double: the true value of (2|num| + den) / 2den
+    is never closer than 1/(2 den) to an integer it does not equal, far above
+    double rounding error for coordinates below 10^4, so floor/ceil are exact.
+    Only one branch of the CASE is evaluated per step.
+    """
     if den == 1:
         return num
-    twice = F.abs(num) * 2 + F.lit(den)
-    q = ((twice - F.pmod(twice, F.lit(2 * den))) / F.lit(2 * den)).cast("long")
-    return F.when(num < 0, -q).otherwise(q)
+    d2 = float(2 * den)
+    return F.when(num >= 0, F.floor((num * 2 + den) / F.lit(d2))) \
+        .otherwise(F.ceil((num * 2 - den) / F.lit(d2)))
 
 
 def _smooth_step(prev: Column, raw: Column, units) -> Column:
@@ -115,8 +121,8 @@ def blocked_scan(items: Column, init: dict[str, Column], advance: Advance,
                  decide: Decide, first_out: Column, skip: int = 1) -> Column:
     """Sequential scan over ``items`` after the first ``skip``, in O(n^1.5).
 
-    The state carries one *pending* point (``px, py, ppos``): the latest
-    item after its update.  Each step first decides from the state alone
+    The state carries one *pending* point (``ppos`` with the smoothed
+    ``sx, sy``): the latest item after its update.  Each step first decides from the state alone
     whether the pending point is emitted (``decide(state)``), then computes the
     next state with ``advance(state, item, emitted)``.  Deciding one step late
     means every new value is computed once per step and only read back as a
@@ -132,10 +138,10 @@ def blocked_scan(items: Column, init: dict[str, Column], advance: Advance,
     blocks = F.filter(F.transform(starts, lambda b: F.transform(
         F.slice(items, b * block + 1 + skip, block), _to_units)), lambda blk: F.size(blk) > 0)
     empty = F.slice(F.array(first_out), 1, 0)
-    names = list(init) + ["px", "py", "ppos"]
+    names = list(init) + ["ppos"]
 
     def pending(state: Column) -> Column:
-        return _point(state["ppos"], state["px"], state["py"])
+        return _point(state["ppos"], state["sx"], state["sy"])
 
     def emitted(state: Column) -> Column:
         return state["ppos"].isNotNull() & decide(state)
@@ -158,9 +164,7 @@ def blocked_scan(items: Column, init: dict[str, Column], advance: Advance,
         tail = F.when(emitted(acc), F.array(pending(acc))).otherwise(empty)
         return F.concat(F.flatten(acc["_outs"]), tail)
 
-    none = F.lit(None).cast("long")
     outer_init = F.struct(*[v.alias(k) for k, v in init.items()],
-                          none.alias("px"), none.alias("py"),
                           F.lit(None).cast("int").alias("ppos"),
                           F.array(empty).alias("_outs"))
     return F.concat(F.array(first_out), F.aggregate(blocks, outer_init, outer, finish))
@@ -184,7 +188,7 @@ def smoothed_array(pts: Column, alpha=DEFAULT_ALPHA) -> Column:
     def advance(state: Column, p: Column, emit: Column) -> dict[str, Column]:
         sx = _smooth_step(state["sx"], p["x"], units)
         sy = _smooth_step(state["sy"], p["y"], units)
-        return {"sx": sx, "sy": sy, "px": sx, "py": sy, "ppos": p["pos"]}
+        return {"sx": sx, "sy": sy, "ppos": p["pos"]}
 
     scan = blocked_scan(pts, {"sx": first["x"], "sy": first["y"]}, advance,
                         lambda state: F.lit(True), first)
@@ -205,15 +209,15 @@ def thinned_array(pts: Column, alpha=DEFAULT_ALPHA, tau=DEFAULT_TAU,
     first = _first_units(pts)
 
     def decide(state: Column) -> Column:
-        return _far_enough(state["px"] - state["kx"], state["py"] - state["ky"], tau, metric)
+        return _far_enough(state["sx"] - state["kx"], state["sy"] - state["ky"], tau, metric)
 
     def advance(state: Column, p: Column, emit: Column) -> dict[str, Column]:
         sx = _smooth_step(state["sx"], p["x"], units)
         sy = _smooth_step(state["sy"], p["y"], units)
         return {"sx": sx, "sy": sy,
-                "kx": F.when(emit, state["px"]).otherwise(state["kx"]),
-                "ky": F.when(emit, state["py"]).otherwise(state["ky"]),
-                "px": sx, "py": sy, "ppos": p["pos"]}
+                "kx": F.when(emit, state["sx"]).otherwise(state["kx"]),
+                "ky": F.when(emit, state["sy"]).otherwise(state["ky"]),
+                "ppos": p["pos"]}
 
     init = {"sx": first["x"], "sy": first["y"], "kx": first["x"], "ky": first["y"]}
     scan = blocked_scan(pts, init, advance, decide, first)

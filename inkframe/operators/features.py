@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from inkframe.functions.geometry import grid_cell
 from inkframe.operators.directions import with_directions, with_sectors
 from inkframe.operators.points import unnest
-from inkframe.operators.rules import match_prefix, normalize_rules
+from inkframe.operators.rules import normalize_rules
 
 
 def box_columns(pts: Column) -> dict[str, Column]:
@@ -101,25 +101,33 @@ def classify(features: DataFrame, rules: DataFrame, key: str = "stroke_id") -> D
     any set aspect bound, and ``corner_cell`` must be among the corner cells.
     Among survivors the longest prefix wins, then the lowest character by code
     point, then the lowest rule id.  Strokes without a survivor get nulls.
+
+    One pass: every stroke emits its prefixes (or one empty row), left-joins
+    the rules on ``(length, prefix)`` and keeps its best survivor, so the
+    features are computed once and strokes stay where the packing put them.
     """
     bound_cols = [c for lo, hi, _ in RULE_BOUNDS for c in (lo, hi)]
     norm = normalize_rules(rules, keep=("rule_id", *bound_cols, "corner_cell"))
-    matched = match_prefix(features.select(key, "dirs"), norm, key,
-                           extra=("rule_id", "prefix", *bound_cols, "corner_cell"))
+    keyed = norm.withColumn("_plen", F.size("prefix")).withColumn("_pkey", F.concat_ws(",", "prefix"))
+    longest = norm.select(F.max(F.size("prefix"))).scalar()
+    n = F.least(F.col("n_dirs"), F.coalesce(longest, F.lit(0)))
     feats = features.select(
-        key, "n_dirs", "n_corners", "aspect", "corner_cells",
+        key, "n_dirs", "n_corners", "aspect", "corner_cells", "dirs",
         F.floor(F.col("end_cell") / 4).cast("int").alias("_end_col"),
-        (F.col("end_cell") % 4).alias("_end_row"))
-    both = matched.join(feats, key)
-    ok = F.lit(True)
+        (F.col("end_cell") % 4).cast("int").alias("_end_row"))
+    expanded = feats.select("*", F.explode_outer(F.when(n > 0, F.sequence(F.lit(1), n))).alias("_plen"))
+    expanded = expanded.withColumn(
+        "_pkey", F.when(F.col("_plen").isNotNull(),
+                        F.concat_ws(",", F.slice("dirs", 1, F.coalesce(F.col("_plen"), F.lit(1))))))
+    both = expanded.join(keyed, ["_plen", "_pkey"], "left")
+    ok = F.col("rule_id").isNotNull()
     for lo, hi, feat in RULE_BOUNDS:
         ok = ok & (F.col(lo).isNull() | (F.col(feat) >= F.col(lo)))
         ok = ok & (F.col(hi).isNull() | (F.col(feat) <= F.col(hi)))
     ok = ok & (F.col("corner_cell").isNull()
                | F.array_contains(F.col("corner_cells"), F.col("corner_cell")))
-    survivors = both.where(F.coalesce(ok, F.lit(False)))
-    best = survivors.groupBy(key).agg(F.min(F.struct(
-        (-F.size("prefix")).alias("neg_len"), F.col("char"), F.col("rule_id"))).alias("_b"))
-    return (features.select(key).join(best, key, "left")
-            .select(key, F.col("_b.char").alias("char"), F.col("_b.rule_id").alias("rule_id"),
-                    (-F.col("_b.neg_len")).cast("int").alias("prefix_len")))
+    choice = F.when(F.coalesce(ok, F.lit(False)), F.struct(
+        (-F.col("_plen")).alias("neg_len"), F.col("char"), F.col("rule_id")))
+    best = both.groupBy(key).agg(F.min(choice).alias("_b"))
+    return best.select(key, F.col("_b.char").alias("char"), F.col("_b.rule_id").alias("rule_id"),
+                       (-F.col("_b.neg_len")).cast("int").alias("prefix_len"))

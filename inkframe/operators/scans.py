@@ -22,7 +22,7 @@ from __future__ import annotations
 from decimal import Decimal
 from typing import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from inkframe.functions.geometry import COORD_TYPE
@@ -222,3 +222,91 @@ def thinned_array(pts: Column, alpha=DEFAULT_ALPHA, tau=DEFAULT_TAU,
     init = {"sx": first["x"], "sy": first["y"], "kx": first["x"], "ky": first["y"]}
     scan = blocked_scan(pts, init, advance, decide, first)
     return F.when(F.size(pts) >= 1, _from_units(scan))
+
+
+# ---------------------------------------------------------------- Arrow kernel
+
+def _thin_lists(offsets, pos, xs, ys, a: int, den: int, tau: float, metric: str,
+                smooth_only: bool):
+    """Smoothing (and thinning) over flat point lists cut by ``offsets``.
+
+    Integer arithmetic on coordinates in units of 10^-4, half away from zero,
+    exactly as the JVM fold; returns the kept positions and coordinates with
+    their new offsets.
+    """
+    import math
+    out_pos, out_x, out_y, out_off = [], [], [], [0]
+    b = den - a
+    tau_units = round(tau * SCALE)
+    for i in range(len(offsets) - 1):
+        s, e = offsets[i], offsets[i + 1]
+        if e > s:
+            sx, sy = xs[s], ys[s]
+            kx, ky = sx, sy
+            out_pos.append(pos[s]); out_x.append(sx); out_y.append(sy)
+            for j in range(s + 1, e):
+                if a:
+                    nx = a * sx + b * xs[j]
+                    ny = a * sy + b * ys[j]
+                    if den > 1:
+                        sx = (2 * nx + den) // (2 * den) if nx >= 0 else -((-2 * nx + den) // (2 * den))
+                        sy = (2 * ny + den) // (2 * den) if ny >= 0 else -((-2 * ny + den) // (2 * den))
+                    else:
+                        sx, sy = nx, ny
+                else:
+                    sx, sy = xs[j], ys[j]
+                if smooth_only:
+                    keep = True
+                elif metric == "euclid":
+                    dx = (sx - kx) / SCALE
+                    dy = (sy - ky) / SCALE
+                    keep = math.sqrt(dx * dx + dy * dy) > tau
+                else:
+                    keep = max(abs(sx - kx), abs(sy - ky)) >= tau_units
+                if keep:
+                    kx, ky = sx, sy
+                    out_pos.append(pos[j]); out_x.append(sx); out_y.append(sy)
+        out_off.append(len(out_pos))
+    return out_off, out_pos, out_x, out_y
+
+
+def thin_with_arrow(packed: DataFrame, alpha=DEFAULT_ALPHA, tau=DEFAULT_TAU,
+                    metric: str = "euclid", col: str = "pts", out: str = "kept",
+                    smooth_only: bool = False) -> DataFrame:
+    """The smoothing/thinning fold as an Arrow-batch kernel (``mapInArrow``).
+
+    Same results as :func:`thinned_array`, linear in the stroke length: each
+    Arrow batch of packed strokes is processed by one tight integer loop, so
+    long strokes and large corpora cost microseconds per point instead of an
+    interpreted lambda per point.  Adds ``out`` and keeps every input column.
+    """
+    import pyarrow as pa
+    from pyspark.sql.types import (ArrayType, IntegerType, LongType, StructField,
+                                   StructType)
+
+    a, den = _alpha_units(_dec(alpha))
+    tau_f = float(tau)
+    scaled_name = "_units"
+    scaled = packed.withColumn(scaled_name, F.transform(F.col(col), _to_units))
+    point_t = StructType([StructField("pos", IntegerType()), StructField("x", LongType()),
+                          StructField("y", LongType())])
+    schema = StructType(list(scaled.schema.fields) + [StructField("_kept", ArrayType(point_t))])
+
+    def kernel(batches):
+        for batch in batches:
+            units = batch.column(scaled_name)
+            offsets = units.offsets.to_pylist()
+            values = units.values
+            pos = values.field("pos").to_pylist()
+            xs = values.field("x").to_pylist()
+            ys = values.field("y").to_pylist()
+            off, kp, kx, ky = _thin_lists(offsets, pos, xs, ys, a, den, tau_f, metric, smooth_only)
+            kept = pa.ListArray.from_arrays(
+                pa.array(off, pa.int32()),
+                pa.StructArray.from_arrays([pa.array(kp, pa.int32()), pa.array(kx, pa.int64()),
+                                            pa.array(ky, pa.int64())], names=["pos", "x", "y"]))
+            yield pa.RecordBatch.from_arrays(list(batch.columns) + [kept],
+                                             names=list(batch.schema.names) + ["_kept"])
+
+    result = scaled.mapInArrow(kernel, schema)
+    return result.withColumn(out, _from_units(F.col("_kept"))).drop("_kept", scaled_name)

@@ -14,10 +14,8 @@ from pyspark.sql import functions as F
 
 from inkframe.functions.geometry import COORD_TYPE, quantize_xy
 from inkframe.operators import segmentation as S
-from inkframe.operators.rules import normalize_rules
 from inkframe.plans import recognition as R
 from inkframe.session import scratch_path
-from inkframe.sources.sinks import write_stroke_documents
 from inkframe.sources.tables import read_table
 
 HOUR_S = 3600
@@ -48,7 +46,13 @@ def quantize_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def marked_events(events: DataFrame) -> tuple[DataFrame, DataFrame]:
-    marked = S.mark_points(events)
+    """The marked log and its stroke groups.
+
+    The marked log feeds several consumers, so it is checkpointed once to the
+    shared checkpoint folder: the chunked scans run once, and a lost executor
+    re-reads the checkpoint instead of recomputing the log's lineage.
+    """
+    marked = S.mark_points(events).checkpoint()
     return marked, S.stroke_groups(marked)
 
 

@@ -21,7 +21,8 @@ from inkframe.operators.features import (classify, corner_columns, endpoint_colu
 from inkframe.operators.points import (center_strokes as center_packed, check_strokes,
                                        pack_valid, unnest, unpack, validation_report)
 from inkframe.operators.rules import match_prefix, normalize_rules, rule_conflicts as conflicts
-from inkframe.operators.scans import DEFAULT_ALPHA, DEFAULT_TAU, smoothed_array, thinned_array
+from inkframe.operators.scans import (DEFAULT_ALPHA, DEFAULT_TAU, smoothed_array, thin_with_arrow,
+                                     thinned_array)
 from inkframe.sources.tables import read_table
 
 KEY = "stroke_id"
@@ -40,8 +41,15 @@ def rules_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def analyze(packed: DataFrame, alpha=DEFAULT_ALPHA, tau=DEFAULT_TAU,
-            metric: str = "euclid") -> DataFrame:
-    """Add ``kept``: the smoothed and thinned points of each packed stroke."""
+            metric: str = "euclid", method: str = "arrow") -> DataFrame:
+    """Add ``kept``: the smoothed and thinned points of each packed stroke.
+
+    ``method="arrow"`` runs the fold as an Arrow-batch kernel (linear, a few
+    microseconds per point); ``method="jvm"`` runs it as a blocked
+    ``aggregate`` expression.  Both give identical rows.
+    """
+    if method == "arrow":
+        return thin_with_arrow(packed, alpha, tau, metric)
     return packed.withColumn("kept", thinned_array(F.col("pts"), alpha, tau, metric))
 
 
@@ -77,9 +85,13 @@ def validate_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation_report(read_table(spark, data_dir, "stroke_points").select(KEY, "pos", "x", "y"))
 
 
-def smooth_points(spark: SparkSession, data_dir: str, alpha=DEFAULT_ALPHA) -> DataFrame:
+def smooth_points(spark: SparkSession, data_dir: str, alpha=DEFAULT_ALPHA,
+                  method: str = "arrow") -> DataFrame:
     """Smoothed coordinates of every valid point, rounded at every step."""
     packed = valid_strokes(spark, data_dir)
+    if method == "arrow":
+        smoothed = thin_with_arrow(packed, alpha, col="pts", out="smoothed", smooth_only=True)
+        return unpack(smoothed.select(KEY, "smoothed"), col="smoothed")
     return unpack(packed.select(KEY, smoothed_array(F.col("pts"), alpha).alias("pts")))
 
 

@@ -203,3 +203,14 @@ def test_recognize_end_to_end_vertical_stroke(spark):
     pts = points(spark, [(5, 100 - 3 * i) for i in range(20)])
     cands = R.candidates(check_strokes(pts).select("stroke_id", "pts"), default_rules(spark))
     assert [r.char for r in cands.collect()] == ["I"]
+
+
+@pytest.mark.parametrize("alpha,tau,metric", [("0.8", 2, "euclid"), ("0.5", 3, "square"), ("0", 1, "euclid")])
+def test_arrow_kernel_equals_jvm_fold(spark, alpha, tau, metric):
+    from inkframe.operators.scans import thin_with_arrow
+    coords = [((i * 37) % 101 - 50.25, (i * 53) % 89 - 0.5) for i in range(300)]
+    df = packed(spark, coords).unionByName(packed(spark, [(1, 1)], sid=2))
+    jvm = {r.stroke_id: r.k for r in df.select("stroke_id", thinned_array(F.col("pts"), alpha, tau, metric)
+                                               .alias("k")).collect()}
+    arrow = {r.stroke_id: r.kept for r in thin_with_arrow(df, alpha, tau, metric).collect()}
+    assert jvm == arrow

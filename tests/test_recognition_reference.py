@@ -3,6 +3,7 @@
 import pytest
 from compare import assert_same, duck_connection
 
+from inkframe.plans import evaluation as V
 from inkframe.plans import recognition as R
 from inkframe.plans import recognition_sql as Q
 
@@ -27,6 +28,19 @@ CASES = [
     ("corner_features", R.corner_features, Q.CORNER_FEATURES_SQL),
     ("stage_counts", R.stage_counts, Q.STAGE_COUNTS_SQL),
     ("candidate_list", R.candidate_list, Q.CANDIDATE_LIST_SQL),
+    ("stroke_features", R.stroke_features, Q.STROKE_FEATURES_SQL),
+    ("evaluate_strokes", V.evaluate_strokes, Q.EVALUATE_STROKES_SQL),
+    ("accuracy_summary", V.accuracy_summary, Q.ACCURACY_SUMMARY_SQL),
+    ("confusion_matrix", V.confusion_matrix, Q.CONFUSION_MATRIX_SQL),
+    ("per_char_accuracy", V.per_char_accuracy, Q.PER_CHAR_ACCURACY_SQL),
+    ("candidate_ambiguity", V.candidate_ambiguity, Q.CANDIDATE_AMBIGUITY_SQL),
+    ("device_stage_counts", V.device_stage_counts, Q.DEVICE_STAGE_COUNTS_SQL),
+    ("rule_coverage", V.rule_coverage, Q.RULE_COVERAGE_SQL),
+    ("unmatched_sequences", V.unmatched_sequences, Q.UNMATCHED_SEQUENCES_SQL),
+    ("top_sequences_per_label", V.top_sequences_per_label, Q.TOP_SEQUENCES_PER_LABEL_SQL),
+    ("resolve_labels", V.resolved_labels, Q.RESOLVE_LABELS_SQL),
+    ("label_disagreements", V.label_disagreements, Q.LABEL_DISAGREEMENTS_SQL),
+    ("corner_counts_by_label", V.corner_counts_by_label, Q.CORNER_COUNTS_BY_LABEL_SQL),
 ]
 
 

@@ -16,7 +16,7 @@ from inkframe.operators.points import check_strokes, number_points as explode_po
 from inkframe.operators.rules import default_rules
 from inkframe.operators.scans import DEFAULT_ALPHA, DEFAULT_TAU
 from inkframe.plans import recognition as R
-from inkframe.session import scratch_path
+from inkframe.session import materialize, scratch_path
 from inkframe.sources import sinks
 from inkframe.sources.documents import check_documents, parse_documents
 from inkframe.sources.tables import read_table
@@ -86,7 +86,7 @@ def recognize_documents(spark: SparkSession, docs: DataFrame, out_dir: str,
 
     Returns the ``(path, char)`` rows read back from the CSV output.
     """
-    checked = check_documents(docs).checkpoint()
+    checked = materialize(check_documents(docs))
     ingest_documents(checked, out_dir)
     cands = document_candidates(checked, default_rules(spark), alpha, tau)
     return sinks.write_candidates_csv(cands, f"{out_dir}/candidates", key=PATH, key_type="string")
@@ -157,8 +157,8 @@ def ingest_points(spark: SparkSession, data_dir: str, out_dir: str | None = None
     (stroke_id, reason) and returns the stored points read back.
     """
     out = _out(spark, out_dir, "ingest-points")
-    checked = check_strokes(read_table(spark, data_dir, "stroke_points")
-                            .select("stroke_id", "pos", "x", "y")).checkpoint()
+    checked = materialize(check_strokes(read_table(spark, data_dir, "stroke_points")
+                                        .select("stroke_id", "pos", "x", "y")))
     checked.where(~F.col("valid")).select("stroke_id", "reason") \
         .write.mode("overwrite").parquet(f"{out}/quarantine")
     valid = (checked.where(F.col("valid")).select("stroke_id", F.explode("pts").alias("_p"))
@@ -188,7 +188,7 @@ def upsert_points(spark: SparkSession, data_dir: str, out_dir: str | None = None
     """Store the valid points, then merge the replay batch into them (twice)."""
     out = _out(spark, out_dir, "upsert-points")
     stored = ingest_points(spark, data_dir, out)
-    batch = replay_batch(spark, data_dir, stored).checkpoint()
+    batch = materialize(replay_batch(spark, data_dir, stored))
     sinks.upsert_points(batch, f"{out}/points")
     return sinks.upsert_points(batch, f"{out}/points")
 

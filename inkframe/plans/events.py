@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from inkframe.functions.geometry import COORD_TYPE, quantize_xy
 from inkframe.operators import segmentation as S
 from inkframe.plans import recognition as R
-from inkframe.session import scratch_path
+from inkframe.session import materialize, scratch_path
 from inkframe.sources.tables import read_table
 
 HOUR_S = 3600
@@ -52,7 +52,7 @@ def marked_events(events: DataFrame) -> tuple[DataFrame, DataFrame]:
     shared checkpoint folder: the chunked scans run once, and a lost executor
     re-reads the checkpoint instead of recomputing the log's lineage.
     """
-    marked = S.mark_points(events).checkpoint()
+    marked = materialize(S.mark_points(events))
     return marked, S.stroke_groups(marked)
 
 

@@ -48,16 +48,31 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Jobs write their intermediate tables, stream checkpoints and quarantines
-    below it so that lost executors can be recovered from shared storage.
+    below it so that lost executors can be recovered from shared storage.  On
+    a local master with no setting, a scratch folder is created and set; on a
+    cluster the setting must come from the cluster configuration.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set for this session")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir must name shared storage on a cluster")
+        root = tempfile.mkdtemp(prefix="inkframe-ckpt-")
+        spark.conf.set("spark.checkpoint.dir", root)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
     return root
 
 
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and continue from there.
+
+    Used where a result feeds several consumers or ends a long lineage: it is
+    computed once, and a lost executor re-reads it instead of recomputing.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder path under the shared checkpoint folder, unique per call."""
     root = checkpoint_root(spark).rstrip("/")

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inkframe.functions.geometry import COORD_TYPE
+from inkframe.session import materialize
 
 POINTS_TABLE_SCHEMA = f"stroke_id bigint, pos int, x {COORD_TYPE}, y {COORD_TYPE}"
 # Number of hash buckets the stored point table is partitioned into, so an
@@ -57,7 +58,7 @@ def upsert_points(batch: DataFrame, path: str, key: str = "stroke_id") -> DataFr
     stored = spark.read.parquet(path)
     in_touched = stored.join(touched, "bucket", "left_semi")
     kept = in_touched.join(staged.select(key).distinct(), key, "left_anti")
-    merged = kept.select(key, "pos", "x", "y", "bucket").unionByName(staged).checkpoint()
+    merged = materialize(kept.select(key, "pos", "x", "y", "bucket").unionByName(staged))
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("bucket").parquet(path))
     return read_points(spark, path, key)

@@ -226,7 +226,7 @@ def thinned_array(pts: Column, alpha=DEFAULT_ALPHA, tau=DEFAULT_TAU,
 
 # ---------------------------------------------------------------- Arrow kernel
 
-def _thin_lists(offsets, pos, xs, ys, a: int, den: int, tau: float, metric: str,
+def _thin_lists(offsets, pos, xs, ys, a, den: int, tau, metric: str,
                 smooth_only: bool):
     """Smoothing (and thinning) over flat point lists cut by ``offsets``.
 
@@ -236,18 +236,21 @@ def _thin_lists(offsets, pos, xs, ys, a: int, den: int, tau: float, metric: str,
     """
     import math
     out_pos, out_x, out_y, out_off = [], [], [], [0]
-    b = den - a
-    tau_units = round(tau * SCALE)
+    per_row = isinstance(a, list)
     for i in range(len(offsets) - 1):
         s, e = offsets[i], offsets[i + 1]
+        ai = a[i] if per_row else a
+        ti = tau[i] if per_row else tau
         if e > s:
+            a_, b, t_ = ai, den - ai, ti
+            tau_units = round(t_ * SCALE)
             sx, sy = xs[s], ys[s]
             kx, ky = sx, sy
             out_pos.append(pos[s]); out_x.append(sx); out_y.append(sy)
             for j in range(s + 1, e):
-                if a:
-                    nx = a * sx + b * xs[j]
-                    ny = a * sy + b * ys[j]
+                if a_:
+                    nx = a_ * sx + b * xs[j]
+                    ny = a_ * sy + b * ys[j]
                     if den > 1:
                         sx = (2 * nx + den) // (2 * den) if nx >= 0 else -((-2 * nx + den) // (2 * den))
                         sy = (2 * ny + den) // (2 * den) if ny >= 0 else -((-2 * ny + den) // (2 * den))
@@ -260,7 +263,7 @@ def _thin_lists(offsets, pos, xs, ys, a: int, den: int, tau: float, metric: str,
                 elif metric == "euclid":
                     dx = (sx - kx) / SCALE
                     dy = (sy - ky) / SCALE
-                    keep = math.sqrt(dx * dx + dy * dy) > tau
+                    keep = math.sqrt(dx * dx + dy * dy) > t_
                 else:
                     keep = max(abs(sx - kx), abs(sy - ky)) >= tau_units
                 if keep:
@@ -272,22 +275,31 @@ def _thin_lists(offsets, pos, xs, ys, a: int, den: int, tau: float, metric: str,
 
 def thin_with_arrow(packed: DataFrame, alpha=DEFAULT_ALPHA, tau=DEFAULT_TAU,
                     metric: str = "euclid", col: str = "pts", out: str = "kept",
-                    smooth_only: bool = False) -> DataFrame:
+                    smooth_only: bool = False, alpha_col: str | None = None,
+                    tau_col: str | None = None) -> DataFrame:
     """The smoothing/thinning fold as an Arrow-batch kernel (``mapInArrow``).
 
     Same results as :func:`thinned_array`, linear in the stroke length: each
     Arrow batch of packed strokes is processed by one tight integer loop, so
     long strokes and large corpora cost microseconds per point instead of an
     interpreted lambda per point.  Adds ``out`` and keeps every input column.
+    With ``alpha_col``/``tau_col`` the parameters are read per row (alpha as
+    a decimal with one fractional digit), so one pass can evaluate a grid.
     """
     import pyarrow as pa
     from pyspark.sql.types import (ArrayType, IntegerType, LongType, StructField,
                                    StructType)
 
-    a, den = _alpha_units(_dec(alpha))
-    tau_f = float(tau)
+    if alpha_col is not None:
+        den = 10
+    else:
+        a, den = _alpha_units(_dec(alpha))
+        tau_f = float(tau)
     scaled_name = "_units"
     scaled = packed.withColumn(scaled_name, F.transform(F.col(col), _to_units))
+    if alpha_col is not None:
+        scaled = scaled.withColumn("_a", (F.col(alpha_col) * 10).cast("long")) \
+            .withColumn("_t", F.col(tau_col).cast("double"))
     point_t = StructType([StructField("pos", IntegerType()), StructField("x", LongType()),
                           StructField("y", LongType())])
     schema = StructType(list(scaled.schema.fields) + [StructField("_kept", ArrayType(point_t))])
@@ -300,7 +312,11 @@ def thin_with_arrow(packed: DataFrame, alpha=DEFAULT_ALPHA, tau=DEFAULT_TAU,
             pos = values.field("pos").to_pylist()
             xs = values.field("x").to_pylist()
             ys = values.field("y").to_pylist()
-            off, kp, kx, ky = _thin_lists(offsets, pos, xs, ys, a, den, tau_f, metric, smooth_only)
+            if alpha_col is not None:
+                pa_, pt_ = batch.column("_a").to_pylist(), batch.column("_t").to_pylist()
+            else:
+                pa_, pt_ = a, tau_f
+            off, kp, kx, ky = _thin_lists(offsets, pos, xs, ys, pa_, den, pt_, metric, smooth_only)
             kept = pa.ListArray.from_arrays(
                 pa.array(off, pa.int32()),
                 pa.StructArray.from_arrays([pa.array(kp, pa.int32()), pa.array(kx, pa.int64()),
@@ -309,4 +325,5 @@ def thin_with_arrow(packed: DataFrame, alpha=DEFAULT_ALPHA, tau=DEFAULT_TAU,
                                              names=list(batch.schema.names) + ["_kept"])
 
     result = scaled.mapInArrow(kernel, schema)
-    return result.withColumn(out, _from_units(F.col("_kept"))).drop("_kept", scaled_name)
+    return result.withColumn(out, _from_units(F.col("_kept"))).drop(
+        "_kept", scaled_name, *(["_a", "_t"] if alpha_col is not None else []))

@@ -16,7 +16,7 @@ from inkframe.operators import directions as D
 from inkframe.operators.features import classify, feature_table
 from inkframe.operators.points import check_strokes, keep_rows
 from inkframe.operators.rules import match_prefix, normalize_rules
-from inkframe.operators.scans import DEFAULT_ALPHA, DEFAULT_TAU, thinned_array
+from inkframe.operators.scans import DEFAULT_ALPHA, DEFAULT_TAU, thin_with_arrow
 from inkframe.plans import recognition as R
 from inkframe.sources.tables import read_table
 
@@ -246,8 +246,8 @@ def parameter_sweep(spark: SparkSession, data_dir: str,
     """Accuracy for every (alpha, tau) pair of the grid, in one job.
 
     Each packed stroke is expanded into one row per parameter pair by a
-    generator (no join), and the fold reads alpha and tau from the row, so the
-    points are scanned and shuffled once for the whole grid.
+    generator (no join), and the scan kernel reads alpha and tau from the row,
+    so the points are scanned and shuffled once for the whole grid.
     """
     grid = F.array(*[F.struct(F.lit(Decimal(a)).cast("decimal(2,1)").alias("alpha"),
                               F.lit(t).cast("int").alias("tau"))
@@ -256,7 +256,7 @@ def parameter_sweep(spark: SparkSession, data_dir: str,
     packed = checked.where(F.col("valid")).select(KEY, "pts")
     expanded = packed.select(KEY, "pts", F.explode(grid).alias("_g")).select(
         KEY, "pts", "_g.alpha", "_g.tau")
-    kept = expanded.withColumn("kept", thinned_array(F.col("pts"), F.col("alpha"), F.col("tau")))
+    kept = thin_with_arrow(expanded, alpha_col="alpha", tau_col="tau")
     seqs = keep_rows(D.with_directions(kept).select(KEY, "alpha", "tau", "dirs"),
                      F.size("dirs") > 0)
     cands = match_prefix(seqs.select(F.struct(KEY, "alpha", "tau").alias("_k"), "dirs"),

@@ -103,3 +103,12 @@ def test_char_ranges_are_nearest_rank(spark, sf001):
         vals = sorted(f.n_dirs for f in by[label])
         assert r.min_dirs == vals[math.ceil(0.05 * len(vals)) - 1]
         assert r.max_dirs == vals[math.ceil(0.95 * len(vals)) - 1]
+
+
+def test_parameter_sweep_row_equals_direct_evaluation(spark, sf001):
+    from decimal import Decimal
+    row = [r for r in V.parameter_sweep(spark, sf001).collect()
+           if str(r.alpha) == "0.6" and r.tau == 4][0]
+    direct = V.summarize(V.evaluate_with(V.labels(spark, sf001).select("stroke_id", "annotator", "label"),
+                                         V.candidate_table(spark, sf001, Decimal("0.6"), 4))).first()
+    assert (row.passed, row.total) == (direct.passed, direct.total)

@@ -111,7 +111,7 @@ def mark_points(events: DataFrame, width_us: int = DEFAULT_BUCKET_US) -> DataFra
         Running("cum_pts", F.col("is_point").cast("long"), "sum", inclusive=True),
         Running("prev_pt", F.when(F.col("is_point"), pt), "max", inclusive=False),
     ])
-    totals = flagged.groupBy("device_id").agg(F.count_if(is_up).alias("total_ups"))
+    totals = ev.groupBy("device_id").agg(F.count_if(is_up).alias("total_ups"))
     return second.join(totals, "device_id")
 
 

@@ -27,8 +27,8 @@ def _starts_array(body: Column) -> Column:
 
 def read_document_folder(spark: SparkSession, folder: str) -> DataFrame:
     """``(path, body)``: one row per file below ``folder`` (recursively)."""
-    return (spark.read.option("wholetext", "true").option("recursiveFileLookup", "true")
-            .option("pathGlobFilter", "*.json").text(folder)
+    return (spark.read.option("recursiveFileLookup", "true")
+            .option("pathGlobFilter", "*.json").text(folder, wholetext=True)
             .select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("body")))
 
 

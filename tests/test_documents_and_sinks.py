@@ -135,3 +135,21 @@ def test_classify_matches_python(spark, data_root, folder):
     got = {r.stroke_id: (r.char, r.rule_id, r.prefix_len) for r in classify(feats, raw).collect()}
     assert got == want
     assert any(v[0] is not None for v in want.values()) or folder == "odd"
+
+
+def test_document_folder_equals_table(spark, data_root, tmp_path):
+    from inkframe.operators.rules import default_rules
+    from inkframe.sources.documents import check_documents, read_document_folder
+    d = os.path.join(data_root, "sf0.001")
+    table = read_table(spark, d, "stroke_files").select("path", "body")
+    for r in table.collect():
+        target = tmp_path / "in" / r.path
+        target.parent.mkdir(parents=True, exist_ok=True)
+        target.write_text(r.body, encoding="utf-8")
+    prefix = f"file:{tmp_path}/in/"
+    folder = read_document_folder(spark, str(tmp_path / "in"))
+    assert folder.count() == table.count()
+    via_files = Dc.document_candidates(check_documents(folder), default_rules(spark)).collect()
+    via_table = Dc.document_candidates(check_documents(table), default_rules(spark)).collect()
+    assert sorted((r.path.replace(prefix, ""), r.char) for r in via_files) == \
+        sorted((r.path, r.char) for r in via_table)

@@ -12,7 +12,7 @@ produces an all-pairs comparison.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from inkframe.functions.geometry import DIRECTION_WORDS
@@ -111,6 +111,29 @@ def match_prefix(sequences: DataFrame, rules: DataFrame, key: str = "stroke_id",
     return matched.select(key, "char").distinct()
 
 
+def rule_matches(sequences: DataFrame, rules: DataFrame, key: str = "stroke_id",
+                 dirs: str = "dirs", extra: tuple[str, ...] = ()) -> DataFrame:
+    """Every sequence with its matching rules, in one pass over the sequences.
+
+    One row per (sequence, matching rule) plus one row with null rule columns
+    for a sequence that matches nothing, so callers can count matches and
+    misses without reading the sequences twice.
+    """
+    keyed = _rule_keys(rules)
+    longest = rules.select(F.max(F.size("prefix"))).scalar()
+    n = F.least(F.size(dirs), F.coalesce(longest, F.lit(0)))
+    lengths = sequences.select(key, dirs, F.explode_outer(
+        F.when(n > 0, F.sequence(F.lit(1), n))).alias("_plen"))
+    with_keys = lengths.withColumn("_pkey", F.when(
+        F.col("_plen").isNotNull(),
+        F.concat_ws(_SEP, F.slice(F.col(dirs), 1, F.coalesce(F.col("_plen"), F.lit(1))))))
+    joined = with_keys.join(keyed, ["_plen", "_pkey"], "left")
+    matched_any = F.max(F.col("char").isNotNull().cast("int")).over(Window.partitionBy(key))
+    rows = joined.withColumn("_any", matched_any)
+    return rows.where(F.col("char").isNotNull() | (F.col("_any") == 0)).select(
+        key, dirs, "char", *extra).dropDuplicates([key, "char", *extra])
+
+
 def rule_conflicts(rules: DataFrame) -> DataFrame:
     """Ordered pairs of different characters whose rules cannot be told apart.
 

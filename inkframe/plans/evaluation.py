@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from inkframe.operators import directions as D
 from inkframe.operators.features import classify, feature_table
 from inkframe.operators.points import check_strokes, keep_rows
-from inkframe.operators.rules import match_prefix, normalize_rules
+from inkframe.operators.rules import match_prefix, normalize_rules, rule_matches
 from inkframe.operators.scans import DEFAULT_ALPHA, DEFAULT_TAU, thin_with_arrow
 from inkframe.plans import recognition as R
 from inkframe.sources.tables import read_table
@@ -126,16 +126,18 @@ def device_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rule_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per rule: strokes it matches, and how many of those it matches alone."""
+    """Per rule: strokes it matches, and how many of those it matches alone.
+
+    One pass over the strokes: each stroke's matching rules are found by the
+    prefix join, the stroke's distinct characters are counted over its own
+    rows, and the rows are then counted per rule.
+    """
     raw_rules = read_table(spark, data_dir, "char_rules")
     usable = normalize_rules(raw_rules, keep=("rule_id",))
-    checked = checked_points(spark, data_dir)
-    packed = checked.where(F.col("valid")).select(KEY, "pts")
-    seqs = R.sequences_of(R.analyze(packed))
-    per_rule = match_prefix(seqs, usable, extra=("rule_id",))
-    n_cands = (match_prefix(seqs, normalize_rules(raw_rules))
-               .groupBy(KEY).agg(F.count(F.lit(1)).alias("_n")))
-    hits = (per_rule.join(n_cands, KEY).groupBy("rule_id")
+    seqs = R.sequences_of(R.analyze(R.valid_strokes(spark, data_dir)))
+    per_rule = rule_matches(seqs, usable, extra=("rule_id",)).where(F.col("rule_id").isNotNull())
+    n_chars = F.size(F.collect_set("char").over(Window.partitionBy(KEY)))
+    hits = (per_rule.withColumn("_n", n_chars).groupBy("rule_id")
             .agg(F.count(F.lit(1)).alias("matched"), F.count_if(F.col("_n") == 1).alias("sole")))
     return (raw_rules.select("rule_id", "char").join(hits, "rule_id", "left")
             .select("rule_id", "char", F.coalesce("matched", F.lit(0)).cast("long").alias("matched"),
@@ -144,11 +146,9 @@ def rule_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unmatched_sequences(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """The k most frequent direction sequences that no rule matches."""
-    packed = R.valid_strokes(spark, data_dir)
-    seqs = R.sequences_of(R.analyze(packed))
-    matched = match_prefix(seqs, R.rules_table(spark, data_dir)).select(KEY).distinct()
-    groups = (seqs.join(matched, KEY, "left_anti")
-              .groupBy(F.array_join("dirs", ",").alias("dirs"))
+    seqs = R.sequences_of(R.analyze(R.valid_strokes(spark, data_dir)))
+    misses = rule_matches(seqs, R.rules_table(spark, data_dir)).where(F.col("char").isNull())
+    groups = (misses.groupBy(F.array_join("dirs", ",").alias("dirs"))
               .agg(F.count(F.lit(1)).alias("strokes")))
     top = groups.orderBy(F.col("strokes").desc(), F.col("dirs")).limit(k)
     return top.select(F.row_number().over(Window.orderBy(F.col("strokes").desc(), F.col("dirs")))

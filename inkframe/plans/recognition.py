@@ -9,7 +9,6 @@ on the packed rows.  Rules are tiny and joined by the planner's size check.
 
 from __future__ import annotations
 
-from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

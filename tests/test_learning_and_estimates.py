@@ -3,7 +3,6 @@
 import math
 from collections import Counter, defaultdict
 
-from pyspark.sql import functions as F
 
 from inkframe.plans import evaluation as V
 from inkframe.plans import events as E

@@ -93,3 +93,14 @@ SELECT e.device_id, e.seq, e.kind,
        CAST(least(greatest(floor((d.w * 0.7 - trunc(e.y)) * 200.0 / d.w), 0), 199) AS INTEGER) AS qy
 FROM pen_events e JOIN d USING (device_id)
 WHERE e.x IS NOT NULL AND e.y IS NOT NULL"""
+
+DEDUPE_EVENTS_SQL = """
+SELECT device_id, seq, any_value(ts) AS ts, any_value(kind) AS kind, any_value(x) AS x,
+       any_value(y) AS y, any_value(pointer) AS pointer, any_value(received_at) AS received_at,
+       CAST(count(*) AS INTEGER) AS copies
+FROM pen_events GROUP BY device_id, seq"""
+
+# Label of each uploaded document from its file name.
+LABEL_FROM_PATH_SQL = r"""
+SELECT path, split_part(regexp_replace(regexp_replace(path, '^.*/', ''), '\.json$', ''), '_', 1) AS label
+FROM stroke_files"""

@@ -88,9 +88,3 @@ def write_candidates_csv(candidates: DataFrame, path: str, key: str = "stroke_id
         .option("encoding", "UTF-8").csv(path)
     return (spark.read.schema(f"{key} {key_type}, char string").option("header", "false")
             .option("encoding", "UTF-8").csv(path))
-
-
-def write_quarantine(rejected: DataFrame, path: str) -> DataFrame:
-    """Append rejected keys with their reason to the quarantine at ``path``."""
-    rejected.write.mode("append").parquet(path)
-    return rejected.sparkSession.read.parquet(path)

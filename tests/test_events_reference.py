@@ -5,6 +5,7 @@ import os
 import pytest
 from compare import assert_same, duck_connection
 
+from inkframe.plans import documents as Dc
 from inkframe.plans import events as E
 from inkframe.plans import events_sql as Q
 
@@ -17,6 +18,8 @@ CASES = [
     ("device_sessions", E.device_sessions, Q.DEVICE_SESSIONS_SQL),
     ("late_events", E.late_events, Q.LATE_EVENTS_SQL),
     ("quantize_points", E.quantize_points, Q.QUANTIZE_POINTS_SQL),
+    ("dedupe_events", E.dedupe_events, Q.DEDUPE_EVENTS_SQL),
+    ("label_from_path", Dc.label_from_path, Q.LABEL_FROM_PATH_SQL),
 ]
 
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the pointer-log jobs, used as test oracles.
+"""Oracle SQL (DuckDB dialect) for the pointer-log jobs, used by the tests.
 
 These state the segmentation the direct way -- one window over each device's
 whole log -- which is simple but puts a device in one task; the Spark jobs

@@ -1,4 +1,4 @@
-"""Pointer-log jobs against their DuckDB reference statements."""
+"""Pointer-log jobs against their DuckDB oracle statements."""
 
 import os
 
@@ -34,7 +34,7 @@ def con(folder):
 
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference(spark, folder, con, name, job, sql):
+def test_matches_oracle(spark, folder, con, name, job, sql):
     n = assert_same(job(spark, folder), con, sql, name)
     if folder.endswith("sf0.01"):
         assert n > 0

@@ -21,7 +21,7 @@ coord = st.integers(min_value=-99999, max_value=99999).map(lambda v: Decimal(v)
 strokes = st.lists(st.tuples(coord, coord), min_size=1, max_size=60)
 
 
-def reference_thin(points, alpha, tau):
+def decimal_thin(points, alpha, tau):
     """Smoothing rounded at every step, then thinning against the last kept point."""
     a = Decimal(alpha)
     sx, sy = points[0]
@@ -40,10 +40,10 @@ def reference_thin(points, alpha, tau):
 @settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.lists(strokes, min_size=1, max_size=5), st.sampled_from(["0.8", "0.5", "0.3"]),
        st.sampled_from([1, 2, 3]))
-def test_kernels_equal_reference(spark, batch, alpha, tau):
+def test_kernels_equal_decimal_loop(spark, batch, alpha, tau):
     rows = [(sid, i + 1, float(x), float(y)) for sid, pts in enumerate(batch) for i, (x, y) in enumerate(pts)]
     packed = pack_points(spark.createDataFrame(rows, "stroke_id long, pos int, x double, y double"))
-    want = {sid: reference_thin(pts, alpha, tau) for sid, pts in enumerate(batch)}
+    want = {sid: decimal_thin(pts, alpha, tau) for sid, pts in enumerate(batch)}
     arrow = {r.stroke_id: [(p.pos, p.x, p.y) for p in r.kept]
              for r in thin_with_arrow(packed, alpha, tau).collect()}
     jvm = {r.stroke_id: [(p.pos, p.x, p.y) for p in r.k]

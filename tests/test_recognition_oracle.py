@@ -1,4 +1,4 @@
-"""Each recognition job against its DuckDB reference statement."""
+"""Each recognition job against its DuckDB oracle statement."""
 
 import pytest
 from compare import assert_same, duck_connection
@@ -56,7 +56,7 @@ def con(folder):
 
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference(spark, folder, con, name, job, sql):
+def test_matches_oracle(spark, folder, con, name, job, sql):
     n = assert_same(job(spark, folder), con, sql, name)
     if folder.endswith("sf0.01"):
         assert n > 0

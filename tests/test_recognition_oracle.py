@@ -3,6 +3,7 @@
 import pytest
 from compare import assert_same, duck_connection
 
+from inkframe.plans import documents as Dc
 from inkframe.plans import evaluation as V
 from inkframe.plans import recognition as R
 from inkframe.plans import recognition_sql as Q
@@ -41,6 +42,7 @@ CASES = [
     ("resolve_labels", V.resolved_labels, Q.RESOLVE_LABELS_SQL),
     ("label_disagreements", V.label_disagreements, Q.LABEL_DISAGREEMENTS_SQL),
     ("corner_counts_by_label", V.corner_counts_by_label, Q.CORNER_COUNTS_BY_LABEL_SQL),
+    ("reject_reasons", Dc.reject_reasons, Q.REJECT_REASONS_SQL),
 ]
 
 

@@ -43,6 +43,9 @@ CASES = [
     ("label_disagreements", V.label_disagreements, Q.LABEL_DISAGREEMENTS_SQL),
     ("corner_counts_by_label", V.corner_counts_by_label, Q.CORNER_COUNTS_BY_LABEL_SQL),
     ("reject_reasons", Dc.reject_reasons, Q.REJECT_REASONS_SQL),
+    ("recognize_files", Dc.recognize_files, Q.RECOGNIZE_FILES_SQL),
+    ("score_corpus", Dc.score_corpus, Q.SCORE_CORPUS_SQL),
+    ("ingest_files", Dc.ingest_files, Q.INGEST_FILES_SQL),
 ]
 
 

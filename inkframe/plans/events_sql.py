@@ -104,3 +104,63 @@ FROM pen_events GROUP BY device_id, seq"""
 LABEL_FROM_PATH_SQL = r"""
 SELECT path, split_part(regexp_replace(regexp_replace(path, '^.*/', ''), '\.json$', ''), '_', 1) AS label
 FROM stroke_files"""
+
+# Completed strokes quantized to the 200-step capture grid (y up), per point.
+CAPTURED_POINTS = """
+captured AS (
+    SELECT n.device_id, n.start_seq, n.pos, n.ts,
+           CAST(least(greatest(floor(trunc(n.x) * 200.0 / w.w), 0), 199) AS INTEGER) AS qx,
+           CAST(least(greatest(floor((w.w * 0.7 - trunc(n.y)) * 200.0 / w.w), 0), 199) AS INTEGER) AS qy
+    FROM numbered n
+    JOIN (SELECT device_id, least(CAST(client_width AS DOUBLE), 500.0) AS w FROM devices
+          WHERE client_width IS NOT NULL) w USING (device_id)
+    WHERE n.g < n.total_ups)"""
+
+CAPTURE_STROKES_SQL = MARKED_SQL + "," + CAPTURED_POINTS + """
+SELECT device_id, start_seq, min(ts) AS started_at, CAST(count(*) AS INTEGER) AS n_points,
+       list({'x': qx, 'y': qy} ORDER BY pos) AS points
+FROM captured GROUP BY device_id, start_seq"""
+
+
+def _recognize_captured_sql() -> str:
+    from inkframe.plans.recognition_sql import STAGES_SQL
+    stages = STAGES_SQL.replace("WITH RECURSIVE\n", "", 1).replace(
+        "FROM stroke_points)", "FROM captured_points)", 1)
+    marked = MARKED_SQL.strip()
+    assert marked.startswith("WITH ")
+    return ("WITH RECURSIVE " + marked[len("WITH "):] + "," + CAPTURED_POINTS + """,
+captured_points AS (
+    SELECT CAST(device_id AS VARCHAR) || '/' || CAST(start_seq AS VARCHAR) AS stroke_id,
+           CAST(pos AS INTEGER) AS pos, CAST(qx AS DOUBLE) AS x, CAST(qy AS DOUBLE) AS y
+    FROM captured),""" + stages + """
+SELECT CAST(split_part(stroke_id, '/', 1) AS BIGINT) AS device_id,
+       CAST(split_part(stroke_id, '/', 2) AS BIGINT) AS start_seq, char
+FROM candidates""")
+
+
+RECOGNIZE_EVENTS_SQL = _recognize_captured_sql()
+
+
+def _on_time(sql: str) -> str:
+    """The same statement over events delivered at most one hour after they happened."""
+    marker = "FROM pen_events\n    WHERE kind IN"
+    assert marker in sql
+    return sql.replace(marker, "FROM pen_events\n    WHERE epoch_us(received_at) - epoch_us(ts) <= 3600000000"
+                               " AND kind IN", 1)
+
+
+# Final results of the stream jobs: the batch statements over on-time events.
+STREAM_SEGMENT_SQL = _on_time(CAPTURE_STROKES_SQL)
+STREAM_RECOGNIZE_SQL = _on_time(RECOGNIZE_EVENTS_SQL)
+STREAM_SESSIONS_SQL = _on_time(DEVICE_SESSIONS_SQL)
+STREAM_DEVICE_MINUTES_SQL = _on_time(MARKED_SQL) + """
+SELECT device_id, time_bucket(INTERVAL 1 minute, first_ts) AS window_start,
+       count(*) AS strokes, sum(n_points) AS points
+FROM strokes WHERE g < total_ups GROUP BY ALL"""
+STREAM_LATE_EVENTS_SQL = """
+SELECT DISTINCT device_id, seq, ts, received_at, kind, (epoch_us(received_at) - epoch_us(ts)) / 1e6 AS delay_s
+FROM pen_events WHERE epoch_us(received_at) - epoch_us(ts) > 3600000000"""
+STREAM_DEDUPE_EVENTS_SQL = """
+SELECT device_id, seq, any_value(ts) AS ts, any_value(kind) AS kind, any_value(x) AS x, any_value(y) AS y,
+       any_value(pointer) AS pointer, any_value(received_at) AS received_at
+FROM pen_events GROUP BY device_id, seq"""

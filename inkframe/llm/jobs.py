@@ -4,19 +4,27 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inkframe.llm.decontamination import find_contained_items
 from inkframe.llm.exact_dedup import DigestIndex
+from inkframe.llm.language import identify_languages
+from inkframe.llm.ngram_join import ngram_components
 from inkframe.llm.packing import pack
 from inkframe.llm.tables import read_corpus
+from inkframe.llm.toxicity import score_toxicity
 from inkframe.session import scratch_path
 
 TOKENIZER = "byte_bpe_50k.json"  # below the folder that TOKENIZER_DIR names
 END_ID = 1
 
 
+def fold(folds: int, doc_id: str = "doc_id") -> Column:
+    """A document's fold, from the checksum of its id as text."""
+    return F.crc32(F.col(doc_id).cast("string")) % folds
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which document stays of each group of equal texts, after loading the corpus into a new index."""
     index = DigestIndex(spark, scratch_path(spark, "digests"))
@@ -37,3 +45,23 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that contain a benchmark item, with the share of the item they hold."""
     return find_contained_items(read_corpus(spark, data_dir, "documents"),
                                 read_corpus(spark, data_dir, "benchmark"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share at least 90% of their three-word shingles."""
+    return ngram_components(read_corpus(spark, data_dir, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from two of three folds."""
+    docs = read_corpus(spark, data_dir, "documents")
+    return identify_languages(docs, fold(3) != 1).select(
+        F.col("id").alias("doc_id"), (fold(3, "id") == 1).alias("held_out"), "lang_pred", "score")
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity of every document, learned from the labels of four of five folds."""
+    docs, labels = (read_corpus(spark, data_dir, name) for name in ("documents", "labels"))
+    return score_toxicity(docs, labels.where(fold(5) != 0)).select(
+        F.col("id").alias("doc_id"), (fold(5, "id") == 0).alias("held_out"), "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"))

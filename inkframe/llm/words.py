@@ -12,13 +12,16 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 CHUNK_BYTES = 4_000_000
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
-_SPACE = np.zeros(256, dtype=bool)
-_SPACE[[9, 10, 11, 12, 13, 32]] = True
+SPACE = np.zeros(256, dtype=bool)
+SPACE[[9, 10, 11, 12, 13, 32]] = True
+#: White space and every other ASCII sign that is no letter.
+NO_LETTER = np.array([not chr(byte).isalpha() if byte < 128 else False for byte in range(256)])
 _BASE = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2**64
 _STEPS = np.array([0xBF58476D1CE4E5B9, 0x94D049BB133111EB, 0xD6E8FEB86659FD93], dtype=np.uint64)
 
@@ -48,11 +51,15 @@ def text_bytes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarr
     return held[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
-def word_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of every word in order, and for each text where its words start and end in that list."""
+def word_hashes(data: np.ndarray, bounds: np.ndarray, between: np.ndarray = SPACE,
+                longest: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every word in order, and for each text where its words start and end in that list.
+
+    ``between`` marks the bytes that separate words; only the first ``longest`` bytes of a word count.
+    """
     if not len(data):
         return np.zeros(0, np.uint64), np.zeros(len(bounds), np.int64)
-    inside = ~_SPACE[data]
+    inside = ~between[data]
     opens = inside.copy()
     opens[1:] &= ~inside[:-1]
     closes = inside.copy()
@@ -72,6 +79,7 @@ def word_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nd
         letters = _LOWER[data[at : at + size]].astype(np.uint64) + np.uint64(1)
         np.cumsum(letters * _powers(_BASE, room)[:size], out=sums[1:])
         s, e = starts[done:upto] - at, ends[done:upto] - at
+        e = e if longest is None else np.minimum(e, s + longest)
         hashes[done:upto] = (sums[e] - sums[s]) * _powers(pow(_BASE, -1, 1 << 64), room)[s]
         done = upto
     return mix(hashes), np.searchsorted(starts, bounds)
@@ -92,7 +100,7 @@ def shingle_hashes(words: np.ndarray, length: int) -> np.ndarray:
 def slices(batch: pa.RecordBatch, column: str, most_bytes: int = 16_000_000) -> Iterator[pa.RecordBatch]:
     """The batch in pieces whose texts hold at most ``most_bytes``, or a single longer text."""
     texts = batch.column(column)
-    sizes = np.asarray(pa.compute.binary_length(texts).fill_null(0), dtype=np.int64)
+    sizes = np.asarray(pc.binary_length(texts).fill_null(0), dtype=np.int64)
     total, start = 0, 0
     for i, size in enumerate(sizes):
         if i > start and total + size > most_bytes:

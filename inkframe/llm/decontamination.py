@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from inkframe.session import materialize
+from inkframe.llm.tables import broadcast_if_small, stored
 
 
 def _words(text: str) -> Column:
@@ -54,17 +54,18 @@ def find_contained_items(docs: DataFrame, items: DataFrame, length: int = 5, thr
     runs = _shingles(wanted, length, "key", "item").select(
         "key", "item", _hash(length).alias("shingle"), _run(length).alias("run")).distinct()
     sizes = runs.groupBy("key").agg(F.count(F.lit(1)).alias("item_shingles"))
-    runs = materialize(runs.join(sizes, "key"))
+    runs = stored(runs.join(sizes, "key"), "items")
 
     largest = F.pow(2, F.ceil(F.log2("item_shingles")))  # of the item's size class
     kept = F.floor(largest * (1 - threshold) + 1e-9) + 1
     rank = F.row_number().over(Window.partitionBy("key").orderBy(F.xxhash64("shingle"), "run"))
     sketch = runs.withColumn("rank", rank).where(F.col("rank") <= kept).select("key", "shingle")
 
-    candidates = materialize(
+    candidates = stored(
         _shingles(texts, length, "doc").select("doc", _hash(length).alias("shingle"))
-        .join(sketch, "shingle").select("doc", "key").distinct())
-    held = _shingles(texts.join(candidates.select("doc").distinct(), "doc", "left_semi"), length, "doc") \
+        .join(sketch, "shingle").select("doc", "key").distinct(), "candidates")
+    found = broadcast_if_small(stored(candidates.select("doc").distinct(), "found"))
+    held = _shingles(texts.join(found, "doc", "left_semi"), length, "doc") \
         .select("doc", _run(length).alias("run")).join(runs, "run") \
         .join(candidates, ["doc", "key"], "left_semi")
     return held.groupBy("doc", "key", "item", "item_shingles") \

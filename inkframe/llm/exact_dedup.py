@@ -13,11 +13,12 @@ import hashlib
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from inkframe.session import materialize
 
 
-@F.pandas_udf("binary")
+@F.pandas_udf(BinaryType())
 def folded_digest(text: pd.Series) -> pd.Series:
     """SHA-256 of UTF-8 bytes whose A-Z are lower-cased; other letters stay as they are."""
     return text.map(lambda raw: hashlib.sha256(raw.lower()).digest())

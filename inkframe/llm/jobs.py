@@ -12,6 +12,9 @@ from inkframe.llm.exact_dedup import DigestIndex
 from inkframe.llm.language import identify_languages
 from inkframe.llm.ngram_join import ngram_components
 from inkframe.llm.packing import pack
+from inkframe.llm.pitman_yor import score_texts
+from inkframe.llm.quality import perplexity_filter
+from inkframe.llm.sharding import kd_shards
 from inkframe.llm.tables import read_corpus
 from inkframe.llm.toxicity import score_toxicity
 from inkframe.session import scratch_path
@@ -65,3 +68,26 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_toxicity(docs, labels.where(fold(5) != 0)).select(
         F.col("id").alias("doc_id"), (fold(5, "id") == 0).alias("held_out"), "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sixteen shards of nearly equal bytes, split by text length, language and source."""
+    axes = {"length": F.log2(F.octet_length(F.coalesce("text", F.lit(""))) + 1),
+            "language": F.crc32(F.col("lang")), "source": F.crc32(F.col("source"))}
+    return kd_shards(read_corpus(spark, data_dir, "documents"), axes, shards=16).select(
+        F.col("id").alias("doc_id"), "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"))
+
+
+def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is under a language model of four of five folds."""
+    docs = read_corpus(spark, data_dir, "documents")
+    return score_texts(docs, docs.where(fold(5) != 1)).withColumnRenamed("id", "doc_id") \
+        .withColumn("held_out", fold(5) == 1) \
+        .select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents read like those labelled as good, by language."""
+    docs, labels = (read_corpus(spark, data_dir, name) for name in ("documents", "labels"))
+    return perplexity_filter(docs, labels.where("quality = 1")).withColumnRenamed("id", "doc_id")

@@ -28,8 +28,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from inkframe.llm.components import connected_components
-from inkframe.llm.tables import stored
-from inkframe.llm.words import shingle_hashes, slices, text_bytes, word_hashes
+from inkframe.llm.tables import broadcast_if_small, stored
+from inkframe.llm.words import pieces, shingle_hashes, text_bytes, word_hashes
 
 COMMON_LISTS = 400_000  # n-grams known to be common: 12 bytes each on the driver and in a task
 
@@ -41,10 +41,9 @@ def short_lists(n: int, percent: int) -> int:
 
 def _sets(batch: pa.RecordBatch, length: int) -> Iterator[np.ndarray]:
     """The distinct n-grams of each text of the batch's second column, sorted."""
-    for piece in slices(batch, "text"):
-        hashes, at = word_hashes(*text_bytes(piece.column(1)))
-        for start, end in zip(at[:-1], at[1:]):
-            yield np.unique(shingle_hashes(hashes[start:end], length))
+    hashes, at = word_hashes(*text_bytes(batch.column(1)))
+    for start, end in zip(at[:-1], at[1:]):
+        yield np.unique(shingle_hashes(hashes[start:end], length))
 
 
 def _common(texts: DataFrame, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -55,7 +54,7 @@ def _common(texts: DataFrame, length: int) -> tuple[np.ndarray, np.ndarray]:
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in pieces(batches):
             sets = [s for s in _sets(batch, length) if len(s)]
             grams, counts = np.unique(np.concatenate(sets), return_counts=True) if sets else ([], [])
             often = np.asarray(counts) > 1
@@ -77,7 +76,7 @@ def _rarest(texts: DataFrame, length: int, percent: int) -> DataFrame:
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         grams, counts = known.value
-        for batch in batches:
+        for batch in pieces(batches):
             sizes, keys, tokens, rare = [], [], [], []
             for s in _sets(batch, length):
                 sizes.append(len(s))
@@ -109,7 +108,7 @@ def _similar(pairs: DataFrame, texts: DataFrame, length: int, percent: int) -> D
     needed = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in pieces(batches):
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([s.tobytes() for s in _sets(batch, length)], pa.binary())],
                 ["id", "grams"])
@@ -124,11 +123,24 @@ def _similar(pairs: DataFrame, texts: DataFrame, length: int, percent: int) -> D
                 keep.append(100 * shared >= percent * (len(x) + len(y) - shared))
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
-    held = stored(texts.join(stored(needed, "ids"), "id", "left_semi").mapInArrow(sets, "id bigint, grams binary"), "sets")
+    needed = broadcast_if_small(stored(needed, "ids"))
+    held = stored(texts.join(needed, "id", "left_semi").mapInArrow(sets, "id bigint, grams binary"), "sets")
     return pairs.join(held.toDF("a", "a_grams"), "a").join(held.toDF("b", "b_grams"), "b") \
         .select("a", "b", "a_grams", "b_grams").mapInArrow(probe, "a bigint, b bigint")
 
 
+def _within_reach(met: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) that can still reach the threshold, from where x and y met in short lists."""
+    met = met.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")) \
+        .where((F.col("a.n") * percent <= F.col("b.n") * 100) & (F.col("b.n") * percent <= F.col("a.n") * 100)) \
+        .groupBy("a.id", "b.id", "a.n", "b.n").agg(F.count(F.lit(1)), F.max("a.at"), F.max("b.at")) \
+        .toDF("a", "b", "a_n", "b_n", "shared", "a_last", "b_last")
+    wanted = F.ceil((F.col("a_n") + F.col("b_n")) * percent / F.lit(100 + percent))
+    # After its last shared short list, each side has only so many n-grams left to share.
+    reach = F.col("shared") + F.least(F.col("a_n") - F.col("a_last"), F.col("b_n") - F.col("b_last")) - 1
+    return met.where(reach >= wanted).select("a", "b")
+
+
 def ngram_components(docs: DataFrame, length: int = 3, percent: int = 90,
                      id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Group documents whose n-gram sets are linked by a Jaccard similarity of ``percent``.
@@ -151,10 +163,10 @@ def ngram_components(docs: DataFrame, length: int = 3, percent: int = 90,
     # A set shares most n-grams with its list's member that has fewest of its own.
     step = -math.log(percent / 100)
     entries = entries.withColumn("band", F.floor(F.log("n") / F.lit(step)))
-    centre = entries.groupBy("gram", "band").agg(F.min(F.struct("rare", "id")).alias("centre")) \
-        .select("gram", "band", F.col("centre.id").alias("centre"))
-    star = entries.join(centre, ["gram", "band"]).where("id <> centre").select(
-        F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b")).distinct()
+    centre = entries.groupBy("gram", "band").agg(F.min(F.struct("rare", "id", "n", "at")).alias("centre"))
+    star = _within_reach(
+        entries.join(centre, ["gram", "band"]).where("id <> centre.id")
+        .select(F.struct("id", "n", "at").alias("x"), F.struct("centre.id", "centre.n", "centre.at").alias("y")), percent)
     links = stored(_similar(star, texts, length, percent), "links")
     groups = stored(connected_components(links, "a", "b"), "groups")
 
@@ -171,15 +183,8 @@ def ngram_components(docs: DataFrame, length: int = 3, percent: int = 90,
     x, y = (entries.select("gram", F.struct("id", "n", "at").alias(side), F.col("component").alias(f"{side}_component"),
                            (F.col("component") == F.col("main")).alias(f"{side}_main")) for side in "xy")
     once = F.col("y_main") | (F.col("x.id") < F.col("y.id"))
-    met = x.where("not x_main").join(y, "gram").where((F.col("x_component") != F.col("y_component")) & once) \
-        .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")) \
-        .where((F.col("a.n") * percent <= F.col("b.n") * 100) & (F.col("b.n") * percent <= F.col("a.n") * 100)) \
-        .groupBy("a.id", "b.id", "a.n", "b.n").agg(F.count(F.lit(1)), F.max("a.at"), F.max("b.at")) \
-        .toDF("a", "b", "a_n", "b_n", "shared", "a_last", "b_last")
-    wanted = F.ceil((F.col("a_n") + F.col("b_n")) * percent / F.lit(100 + percent))
-    # After its last shared short list, each side has only so many n-grams left to share.
-    reach = F.col("shared") + F.least(F.col("a_n") - F.col("a_last"), F.col("b_n") - F.col("b_last")) - 1
-    rest = met.where(reach >= wanted).select("a", "b")
+    rest = _within_reach(
+        x.where("not x_main").join(y, "gram").where((F.col("x_component") != F.col("y_component")) & once), percent)
     links = links.unionByName(_similar(rest, texts, length, percent))
     groups = connected_components(links, "a", "b").withColumnRenamed("node", "set_node")
 

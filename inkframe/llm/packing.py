@@ -137,7 +137,7 @@ def pack(docs: DataFrame, tokenizer_file: str, end_id: int, window: int = 2048,
     encode_documents(docs, tokenizer_file, end_id, id_col, text_col) \
         .write.option("compression", "zstd").parquet(place)
     encoded = spark.read.schema(_ENCODED).parquet(place)
-    # One row for each partition, however many documents it holds.
+    # One row for each partition, however many documents it holds: small enough to broadcast.
     offsets = encoded.groupBy("part").agg(F.sum("doc_tokens").alias("total")).select(
         "part", (F.sum("total").over(Window.orderBy("part")) - F.col("total")).alias("base"))
     at = F.col("at")
@@ -152,5 +152,5 @@ def pack(docs: DataFrame, tokenizer_file: str, end_id: int, window: int = 2048,
             F.col("doc_tokens"), sequence.alias("sequence_id"), (start - sequence * window).alias("offset"))
 
     windows = F.sequence(F.floor(at / window), F.floor((end - 1) / window))
-    return encoded.join(offsets, "part").withColumn("at", F.col("base") + F.col("before")) \
+    return encoded.join(F.broadcast(offsets), "part").withColumn("at", F.col("base") + F.col("before")) \
         .select("id", F.inline(F.transform(windows, piece)))

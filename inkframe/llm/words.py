@@ -109,3 +109,8 @@ def slices(batch: pa.RecordBatch, column: str, most_bytes: int = 16_000_000) ->
         total += size
     if start < len(sizes):
         yield batch.slice(start)
+
+
+def pieces(batches: Iterator[pa.RecordBatch], column: str = "text", most_bytes: int = 8_000_000) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from slices(batch, column, most_bytes)

@@ -122,35 +122,6 @@ SELECT device_id, start_seq, min(ts) AS started_at, CAST(count(*) AS INTEGER) AS
 FROM captured GROUP BY device_id, start_seq"""
 
 
-def _captured_stages_sql() -> str:
-    from inkframe.plans.recognition_sql import STAGES_SQL
-    stages = STAGES_SQL.replace("WITH RECURSIVE\n", "", 1).replace(
-        "FROM stroke_points)", "FROM captured_points)", 1)
-    marked = MARKED_SQL.strip()
-    assert marked.startswith("WITH ")
-    return ("WITH RECURSIVE " + marked[len("WITH "):] + "," + CAPTURED_POINTS + """,
-captured_points AS (
-    SELECT CAST(device_id AS VARCHAR) || '/' || CAST(start_seq AS VARCHAR) AS stroke_id,
-           CAST(pos AS INTEGER) AS pos, CAST(qx AS DOUBLE) AS x, CAST(qy AS DOUBLE) AS y
-    FROM captured),""" + stages)
-
-
-RECOGNIZE_EVENTS_SQL = _captured_stages_sql() + """
-SELECT CAST(split_part(stroke_id, '/', 1) AS BIGINT) AS device_id,
-       CAST(split_part(stroke_id, '/', 2) AS BIGINT) AS start_seq, char
-FROM candidates"""
-
-# Per captured stroke: raw and thinned counts, quantized box and direction string.
-CAPTURED_FEATURES_SQL = _captured_stages_sql() + """
-SELECT CAST(split_part(v.stroke_id, '/', 1) AS BIGINT) AS device_id,
-       CAST(split_part(v.stroke_id, '/', 2) AS BIGINT) AS start_seq,
-       count(*) AS n_raw,
-       (SELECT count(*) FROM thinned t WHERE t.stroke_id = v.stroke_id) AS n_thinned,
-       CAST(max(v.x) - min(v.x) AS INTEGER) AS width, CAST(max(v.y) - min(v.y) AS INTEGER) AS height,
-       coalesce((SELECT array_to_string(s.dirs, ',') FROM sequences s WHERE s.stroke_id = v.stroke_id), '') AS dirs
-FROM valid v GROUP BY v.stroke_id"""
-
-
 def _on_time(sql: str) -> str:
     """The same statement over events delivered at most one hour after they happened."""
     marker = "FROM pen_events\n    WHERE kind IN"
@@ -161,8 +132,6 @@ def _on_time(sql: str) -> str:
 
 # Final results of the stream jobs: the batch statements over on-time events.
 STREAM_SEGMENT_SQL = _on_time(CAPTURE_STROKES_SQL)
-STREAM_RECOGNIZE_SQL = _on_time(RECOGNIZE_EVENTS_SQL)
-STREAM_STROKE_FEATURES_SQL = _on_time(CAPTURED_FEATURES_SQL)
 STREAM_SESSIONS_SQL = _on_time(DEVICE_SESSIONS_SQL)
 STREAM_DEVICE_MINUTES_SQL = _on_time(MARKED_SQL) + """
 SELECT device_id, time_bucket(INTERVAL 1 minute, first_ts) AS window_start,

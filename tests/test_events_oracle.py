@@ -21,7 +21,6 @@ CASES = [
     ("dedupe_events", E.dedupe_events, Q.DEDUPE_EVENTS_SQL),
     ("label_from_path", Dc.label_from_path, Q.LABEL_FROM_PATH_SQL),
     ("capture_strokes", E.capture_strokes, Q.CAPTURE_STROKES_SQL),
-    ("recognize_events", E.recognize_events, Q.RECOGNIZE_EVENTS_SQL),
 ]
 
 

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from inkframe.llm.tables import limit_batches
 from inkframe.llm.words import slices, text_bytes
 
 UNKNOWN = "und"
@@ -155,6 +156,7 @@ def identify_languages(docs: DataFrame, usable: Column, per_language: int = 1500
     for each row.  Null texts and texts without a letter get ``und`` and 0, and so do
     all rows when nothing is labelled.  Other columns are not read.
     """
+    limit_batches(docs.sparkSession)
     windows, labels = training_windows(docs, usable, per_language, id_col, text_col, lang_col)
     rows = docs.select(F.col(id_col).alias("id"),
                        F.when(F.col(text_col).rlike(r"\p{L}"), F.col(text_col)).alias("text"))

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from inkframe.llm.components import connected_components
-from inkframe.llm.tables import broadcast_if_small, stored
+from inkframe.llm.tables import broadcast_if_small, limit_batches, stored
 from inkframe.llm.words import pieces, shingle_hashes, text_bytes, word_hashes
 
 COMMON_LISTS = 400_000  # n-grams known to be common: 12 bytes each on the driver and in a task
@@ -102,31 +102,51 @@ def hash_set(grams: np.ndarray) -> bytes:
     return hashlib.blake2b(grams.tobytes(), digest_size=16).digest()
 
 
+def _shared(x: np.ndarray, y: np.ndarray) -> int:
+    """How many n-grams of the smaller set are found in the larger one, by binary search."""
+    x, y = (x, y) if len(x) <= len(y) else (y, x)
+    return int((y[np.minimum(np.searchsorted(y, x), len(y) - 1)] == x).sum())
+
+
 def _similar(pairs: DataFrame, texts: DataFrame, length: int, percent: int) -> DataFrame:
-    """The pairs (a, b) that reach the threshold, by binary search of one's n-grams in the other's."""
+    """The pairs (a, b) that reach the threshold.
+
+    Whole sets are large, so each pair is first compared by how many n-grams fall into
+    each of 256 classes: two sets share at most the smaller number of every class.
+    """
     pairs = stored(pairs, "pairs")
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
 
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches):
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([s.tobytes() for s in _sets(batch, length)], pa.binary())],
-                ["id", "grams"])
+    def described(pairs: DataFrame, describe) -> DataFrame:
+        """What ``describe`` makes of the sets of all documents in the pairs."""
+        def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in pieces(batches):
+                found = pa.array([describe(s).tobytes() for s in _sets(batch, length)], pa.binary())
+                yield pa.RecordBatch.from_arrays([batch.column(0), found], ["id", "held"])
+
+        needed = broadcast_if_small(stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "ids"))
+        return stored(texts.join(needed, "id", "left_semi").mapInArrow(sets, "id bigint, held binary"), "sets")
+
+    def classes(grams: np.ndarray) -> np.ndarray:
+        return np.bincount((grams & np.uint64(255)).astype(np.int64), minlength=256).astype(np.uint32)
+
+    def reaching(kind: type, count, size):
+        def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                keep = []
+                for x, y in zip(batch.column(2), batch.column(3)):
+                    x, y = (np.frombuffer(s.as_buffer(), kind) for s in (x, y))
+                    shared = count(x, y)
+                    keep.append(100 * shared >= percent * (size(x) + size(y) - shared))
+                yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
+        return check
 
-    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = []
-            for x, y in zip(batch.column(2), batch.column(3)):
-                x, y = (np.frombuffer(s.as_buffer(), np.uint64) for s in (x, y))
-                x, y = (x, y) if len(x) <= len(y) else (y, x)
-                shared = int((y[np.minimum(np.searchsorted(y, x), len(y) - 1)] == x).sum())
-                keep.append(100 * shared >= percent * (len(x) + len(y) - shared))
-            yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
+    def compared(pairs: DataFrame, describe, check) -> DataFrame:
+        held = described(pairs, describe)
+        return pairs.join(held.toDF("a", "a_held"), "a").join(held.toDF("b", "b_held"), "b") \
+            .select("a", "b", "a_held", "b_held").mapInArrow(check, "a bigint, b bigint")
 
-    needed = broadcast_if_small(stored(needed, "ids"))
-    held = stored(texts.join(needed, "id", "left_semi").mapInArrow(sets, "id bigint, grams binary"), "sets")
-    return pairs.join(held.toDF("a", "a_grams"), "a").join(held.toDF("b", "b_grams"), "b") \
-        .select("a", "b", "a_grams", "b_grams").mapInArrow(probe, "a bigint, b bigint")
+    likely = compared(pairs, classes, reaching(np.uint32, lambda x, y: int(np.minimum(x, y).sum()), lambda x: int(x.sum())))
+    return compared(stored(likely, "likely"), lambda grams: grams, reaching(np.uint64, _shared, len))
 
 
 def _within_reach(met: DataFrame, percent: int) -> DataFrame:
@@ -150,6 +170,7 @@ def ngram_components(docs: DataFrame, length: int = 3, percent: int = 90,
     and empty texts have none and stay alone.  Rows that repeat an id and its text are
     one document; rows without an id are left out.  Other columns are not read.
     """
+    limit_batches(docs.sparkSession)
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text")).where("id is not null")
     rows = stored(_rarest(texts, length, percent), "rarest")
     # Equal sets are one node, so copies never meet each other below.

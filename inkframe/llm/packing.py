@@ -21,6 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from inkframe.llm.tables import limit_batches
 from inkframe.session import scratch_path
 
 ID_BYTES = 4
@@ -132,6 +133,7 @@ def pack(docs: DataFrame, tokenizer_file: str, end_id: int, window: int = 2048,
     repeated rows and null ids are packed like any other; no rows give no windows.
     Other columns are not read.
     """
+    limit_batches(docs.sparkSession)
     spark = docs.sparkSession
     place = scratch_path(spark, "encoded")
     encode_documents(docs, tokenizer_file, end_id, id_col, text_col) \

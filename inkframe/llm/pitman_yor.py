@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from inkframe.llm.tables import stored
+from inkframe.llm.tables import limit_batches, stored
 from inkframe.llm.words import SPACE, pieces, text_bytes, word_hashes
 
 CONTEXTS = 8
@@ -147,14 +147,19 @@ def train(texts: DataFrame) -> tuple[DataFrame, dict]:
                 [batch.column(0), pa.array(counts.sum(axis=1)), pa.array(list(np.log10(mean).astype(np.float32)), pa.list_(pa.float32()))],
                 ["word", "n", "chance"])
 
-    return stored(counted.mapInArrow(averaged, "word bigint, n bigint, chance array<float>"), "model"), totals
+    model = stored(counted.mapInArrow(averaged, "word bigint, n bigint, chance array<float>"), "model")
+    # The totals lag a sweep behind the tables; divide by what the chances add up to.
+    sums = model.agg(*[F.sum(F.pow(F.lit(10.0), F.get("chance", F.lit(k)))) for k in range(CONTEXTS)]).first()
+    excess = np.log10(np.array([x or 0.0 for x in sums]) + 10 ** unknown(totals))
+    of = F.array(*[F.lit(float(x)) for x in excess])
+    return model.withColumn("chance", F.transform("chance", lambda x, k: (x - F.get(of, k)).cast("float"))), totals | {"excess": excess}
 
 
 def unknown(totals: dict) -> np.ndarray:
     """Log10 probability of any word that was never seen, in each context."""
     top = totals["parent_discount"]
     chance = (STRENGTH + top * totals["parent_tables"]) * totals["uniform"] / (STRENGTH + totals["tables"].sum())
-    return np.log10(predictive(np.zeros((1, CONTEXTS)), np.zeros((1, CONTEXTS)), np.array([chance]), totals)[0])
+    return np.log10(predictive(np.zeros((1, CONTEXTS)), np.zeros((1, CONTEXTS)), np.array([chance]), totals)[0]) - totals.get("excess", 0)
 
 
 def _frequent(model: DataFrame) -> DataFrame:
@@ -178,6 +183,7 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
     Rows that repeat an id are one longer text; rows without an id are scored together.
     Other columns are not read.
     """
+    limit_batches(docs.sparkSession)
     select = lambda df: df.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
     model, totals = train(select(training))
     n_train, n_words = float(totals["customers"].sum()), totals["words"]

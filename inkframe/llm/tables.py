@@ -34,3 +34,8 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 def broadcast_if_small(df: DataFrame, most_rows: int = 500_000) -> DataFrame:
     """Mark a stored table of keys for broadcast if it has few rows; else the planner joins by shuffle."""
     return F.broadcast(df) if df.count() <= most_rows else df
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Hand texts to Python tasks in batches of 8 MB; this holds for the rest of the session."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "8m")

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from inkframe.llm.tables import limit_batches
 from inkframe.llm.words import NO_LETTER, slices, text_bytes, word_hashes
 
 BEGINNINGS = (None, 4, 5)  # whole words, and their first bytes
@@ -140,6 +141,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = 2000,
     count, and a document labelled twice is toxic if one label says so.  Other columns
     are not read.
     """
+    limit_batches(docs.sparkSession)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     terms, owners, toxic, prior = _labelled_terms(
         texts, labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("toxic")), sample_rows)

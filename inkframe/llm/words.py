@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CHUNK_BYTES = 4_000_000
+CHUNK_BYTES = 1_000_000
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -111,6 +111,6 @@ def slices(batch: pa.RecordBatch, column: str, most_bytes: int = 16_000_000) ->
         yield batch.slice(start)
 
 
-def pieces(batches: Iterator[pa.RecordBatch], column: str = "text", most_bytes: int = 8_000_000) -> Iterator[pa.RecordBatch]:
+def pieces(batches: Iterator[pa.RecordBatch], column: str = "text", most_bytes: int = 4_000_000) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         yield from slices(batch, column, most_bytes)

@@ -41,7 +41,7 @@ def main(argv: list[str] | None = None) -> int:
         print(f"{rows.count()} candidate rows written to {args.out}/candidates")
         return 0
     scored = Dc.score_documents(check_documents(docs), default_rules(spark), alpha, tau)
-    for r in scored.where(~F.col("passed")).orderBy("path").collect():
+    for r in scored.where(~F.col("passed")).orderBy("path").toLocalIterator():
         print(f"FAIL {r.path}: expected {{{r.expected}}}, got {{{r.actual}}}")
     s = Dc.score_summary(scored).first()
     print(f"{s.passed}/{s.total} passed")

@@ -12,8 +12,6 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 COORD_TYPE = "decimal(8,4)"
-# Coordinates must stay below this magnitude to fit decimal(8,4).
-COORD_LIMIT = 10000
 # The four direction words, in the form stored in rules and sequences.
 DIRECTION_WORDS = ("up", "down", "left", "right")
 

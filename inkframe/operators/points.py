@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from inkframe.functions.geometry import COORD_LIMIT, COORD_TYPE
+from inkframe.functions.geometry import COORD_TYPE
 
 # Rejection reasons, in the order they are tested; the first that applies wins.
 REJECT_REASONS = ("repeated_pos", "pos_gap", "null_coordinate", "out_of_range")
@@ -28,7 +28,7 @@ def check_strokes(points: DataFrame, key: str = "stroke_id") -> DataFrame:
     Exact duplicate rows count once.  ``reason`` is the first of
     repeated_pos (a position with two different values), pos_gap (distinct
     positions are not exactly 1..n), null_coordinate, out_of_range (magnitude
-    of 10,000 or more); it is null for a valid stroke.  ``pts`` holds the
+    of 10,000 or more once rounded); it is null for a valid stroke.  ``pts`` holds the
     stroke's points as decimal(8,4), rounded half away from zero, in ``pos``
     order; it is only meaningful when the stroke is valid.
     """
@@ -44,8 +44,8 @@ def check_strokes(points: DataFrame, key: str = "stroke_id") -> DataFrame:
               F.lit("pos_gap"))
         .when(F.exists(rows, lambda p: _is_missing(p["x"]) | _is_missing(p["y"])),
               F.lit("null_coordinate"))
-        .when(F.exists(rows, lambda p: (F.abs(p["x"]) >= COORD_LIMIT)
-                       | (F.abs(p["y"]) >= COORD_LIMIT)),
+        .when(F.exists(rows, lambda p: p["x"].try_cast(COORD_TYPE).isNull()
+                       | p["y"].try_cast(COORD_TYPE).isNull()),
               F.lit("out_of_range"))
     )
     typed = F.array_sort(F.transform(rows, lambda p: F.struct(
@@ -133,11 +133,11 @@ def number_points(packed: DataFrame, key: str = "path", col: str = "points") ->
     """Explode packed documents into ``(key, pos, x, y)``, pos 1..n in array order.
 
     Documents whose array is null or empty give no rows; repeated coordinates
-    stay.
+    stay, and so do null elements, as null coordinates.
     """
     return (packed
             .select(key, F.posexplode_outer(F.col(col)).alias("_i", "_p"))
-            .where(F.col("_p").isNotNull())
+            .where(F.col("_i").isNotNull())
             .select(key, (F.col("_i") + 1).cast("int").alias("pos"),
                     F.col("_p.x").alias("x"), F.col("_p.y").alias("y")))
 

@@ -61,10 +61,10 @@ def ingest_documents(checked: DataFrame, out_dir: str) -> tuple[DataFrame, DataF
              .select(PATH, "label", F.explode("pts").alias("_p"))
              .select(PATH, "label", "_p.pos", "_p.x", "_p.y"))
     valid.write.mode("overwrite").parquet(f"{out_dir}/points")
-    checked.where(F.col("reason").isNotNull()).select(PATH, "reason") \
-        .write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    return (spark.read.parquet(f"{out_dir}/points"),
-            spark.read.parquet(f"{out_dir}/quarantine"))
+    rejected = checked.where(F.col("reason").isNotNull()).select(PATH, "reason")
+    rejected.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    return (spark.read.schema(valid.schema).parquet(f"{out_dir}/points"),
+            spark.read.schema(rejected.schema).parquet(f"{out_dir}/quarantine"))
 
 
 def ingest_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -167,11 +167,10 @@ def ingest_points(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 
 def write_points(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the valid points twice to the same table; the second replaces the first."""
+    """Write the valid points to a table, replacing what it held."""
     out = _out(spark, out_dir, "write-points")
     valid = R.valid_strokes(spark, data_dir).select("stroke_id", F.explode("pts").alias("_p")) \
         .select("stroke_id", "_p.*")
-    sinks.write_points(valid, f"{out}/points")
     return sinks.write_points(valid, f"{out}/points")
 
 
@@ -185,11 +184,10 @@ def replay_batch(spark: SparkSession, data_dir: str, stored: DataFrame) -> DataF
 
 
 def upsert_points(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store the valid points, then merge the replay batch into them (twice)."""
+    """Store the valid points, then merge the replay batch into them."""
     out = _out(spark, out_dir, "upsert-points")
     stored = ingest_points(spark, data_dir, out)
     batch = materialize(replay_batch(spark, data_dir, stored))
-    sinks.upsert_points(batch, f"{out}/points")
     return sinks.upsert_points(batch, f"{out}/points")
 
 

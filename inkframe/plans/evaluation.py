@@ -409,7 +409,7 @@ def learn_char_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def holdout_classify(spark: SparkSession, data_dir: str,
-                     split: str = "2026-03-01 00:00:00") -> DataFrame:
+                     split: str = "2026-03-01 00:00:00+00:00") -> DataFrame:
     """Learn rules and ranges on earlier strokes, classify later ones."""
     feats = labelled_features(spark, data_dir)
     when = read_table(spark, data_dir, "strokes").select(KEY, "captured_at")

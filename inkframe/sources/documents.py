@@ -1,35 +1,69 @@
 """Stroke documents: JSON arrays of ``{"x": .., "y": ..}`` in drawing order.
 
 Documents come either from a table of ``(path, body)`` rows or from a folder
-of ``.json`` files.  Bodies are parsed with an explicit schema (never
-inferred), so one malformed file costs one null row, not a failed job.
+of ``.json`` files.  Bodies are read with explicit types (never inferred), so
+one malformed file costs one null row, not a failed job.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inkframe.functions.geometry import COORD_LIMIT, COORD_TYPE, label_from_path
-
-# Schema of a stroke document as stored (four decimals).
-POINTS_SCHEMA = f"array<struct<x:{COORD_TYPE},y:{COORD_TYPE}>>"
-# Wide schema used to tell out-of-range values from missing ones.
-WIDE_SCHEMA = "array<struct<x:decimal(38,18),y:decimal(38,18)>>"
+from inkframe.functions.geometry import COORD_TYPE, label_from_path
 
 # Quarantine reasons for documents, in the order they are tested.
 DOCUMENT_REASONS = ("unreadable", "empty", "null_coordinate", "out_of_range")
 
 
-def _starts_array(body: Column) -> Column:
-    return body.rlike(r"^\s*\[")
+def file_path() -> Column:
+    """Path of the file a row was read from, with spaces and the like as they are on disk."""
+    encoded = F.regexp_replace(F.col("_metadata.file_path"), r"\+", "%2B")
+    return F.url_decode(encoded)
+
+
+def path_below(folder: str) -> Column:
+    """Path of the file a row was read from, relative to ``folder``."""
+    plain = re.sub(r"^[A-Za-z][\w+.-]*:(//[^/]*)?", "", folder).rstrip("/") + "/"
+    at = F.instr(file_path(), plain)
+    return F.when(at > 0, F.substr(file_path(), at + F.lit(len(plain)))).otherwise(file_path())
 
 
 def read_document_folder(spark: SparkSession, folder: str) -> DataFrame:
     """``(path, body)``: one row per file below ``folder`` (recursively)."""
     return (spark.read.option("recursiveFileLookup", "true")
             .option("pathGlobFilter", "*.json").text(folder, wholetext=True)
-            .select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("body")))
+            .select(file_path().alias("path"), F.col("value").alias("body")))
+
+
+def _elements(body: Column) -> Column:
+    """The elements of a JSON array, or null when the body is anything else.
+
+    The parser stops after the first complete value.  Inside an object with a
+    field after it, text that follows the array is a syntax error or shows up
+    as a missing or additional field.
+    """
+    whole = F.try_parse_json(F.concat(F.lit('{"body":'), body, F.lit(',"end":1}')))
+    complete = (F.size(whole.cast("map<string,variant>")) == 2) \
+        & F.try_variant_get(whole, "$.end", "int").isNotNull()
+    return F.when(complete, F.try_variant_get(whole, "$.body", "array<variant>"))
+
+
+def _coordinates(element: Column) -> Column:
+    """Struct of x and y as decimal(8,4), and whether each was a number at all."""
+    fields = []
+    for name in ("x", "y"):
+        kind = F.schema_of_variant(F.try_variant_get(element, f"$.{name}", "variant"))
+        number = F.coalesce(kind.rlike("^(BIGINT|DECIMAL|DOUBLE)"), F.lit(False))
+        fields += [F.when(number, F.try_variant_get(element, f"$.{name}", COORD_TYPE)).alias(name),
+                   number.alias(f"{name}_number")]
+    return F.struct(*fields, F.schema_of_variant(element).startswith("OBJECT").alias("object"))
+
+
+def _parsed(docs: DataFrame) -> DataFrame:
+    return docs.select("path", F.transform(_elements(F.col("body")), _coordinates).alias("_p"))
 
 
 def parse_documents(docs: DataFrame) -> DataFrame:
@@ -38,30 +72,26 @@ def parse_documents(docs: DataFrame) -> DataFrame:
     A body that is not a complete JSON array gives null points; a missing,
     null, non-numeric or too large value gives a null field in its element.
     """
-    points = F.when(_starts_array(F.col("body")), F.from_json("body", POINTS_SCHEMA))
-    return docs.select("path", points.alias("points"))
+    return _parsed(docs).select("path", F.transform(
+        "_p", lambda p: F.struct(p["x"].alias("x"), p["y"].alias("y"))).alias("points"))
 
 
 def check_documents(docs: DataFrame) -> DataFrame:
     """``(path, label, reason, pts)`` for each document.
 
     ``reason`` is the first of unreadable (not a complete JSON array of
-    objects), empty, null_coordinate (x or y missing, null or not a number),
-    out_of_range (magnitude 10,000 or more); null when the document is valid.
+    objects, or an object that repeats a field), empty, null_coordinate (x or
+    y missing, null or not a number), out_of_range (magnitude of 10,000 or
+    more once rounded to four decimals); null when the document is valid.
     ``pts`` holds the numbered points ``struct(pos, x, y)`` as decimal(8,4).
     """
-    wide = F.when(_starts_array(F.col("body")), F.from_json("body", WIDE_SCHEMA))
-    parsed = docs.select("path", wide.alias("_w"))
-    w = F.col("_w")
+    p = F.col("_p")
     reason = (
-        F.when(w.isNull() | F.exists(w, lambda p: p.isNull()), F.lit("unreadable"))
-        .when(F.size(w) == 0, F.lit("empty"))
-        .when(F.exists(w, lambda p: p["x"].isNull() | p["y"].isNull()), F.lit("null_coordinate"))
-        .when(F.exists(w, lambda p: (F.abs(p["x"]) >= COORD_LIMIT) | (F.abs(p["y"]) >= COORD_LIMIT)),
-              F.lit("out_of_range")))
-    pts = F.transform(w, lambda p, i: F.struct(
-        (i + 1).cast("int").alias("pos"),
-        p["x"].try_cast(COORD_TYPE).alias("x"),
-        p["y"].try_cast(COORD_TYPE).alias("y")))
-    return parsed.select("path", label_from_path(F.col("path")).alias("label"),
-                         reason.alias("reason"), pts.alias("pts"))
+        F.when(p.isNull() | F.exists(p, lambda e: ~e["object"]), F.lit("unreadable"))
+        .when(F.size(p) == 0, F.lit("empty"))
+        .when(F.exists(p, lambda e: ~e["x_number"] | ~e["y_number"]), F.lit("null_coordinate"))
+        .when(F.exists(p, lambda e: e["x"].isNull() | e["y"].isNull()), F.lit("out_of_range")))
+    pts = F.transform(p, lambda e, i: F.struct(
+        (i + 1).cast("int").alias("pos"), e["x"].alias("x"), e["y"].alias("y")))
+    return _parsed(docs).select("path", label_from_path(F.col("path")).alias("label"),
+                                reason.alias("reason"), pts.alias("pts"))

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from inkframe.functions.geometry import COORD_TYPE
 from inkframe.session import materialize
 
-POINTS_TABLE_SCHEMA = f"stroke_id bigint, pos int, x {COORD_TYPE}, y {COORD_TYPE}"
 # Number of hash buckets the stored point table is partitioned into, so an
 # upsert rewrites only the buckets its strokes fall in.
 POINT_BUCKETS = 64
@@ -26,18 +25,25 @@ def write_points(points: DataFrame, path: str, key: str = "stroke_id") -> DataFr
     """Replace the stored point table at ``path`` and return it read back.
 
     The table is partitioned by a hash bucket of the stroke key; a full write
-    replaces every bucket, so no row of an earlier write survives.
+    replaces every bucket, so no row of an earlier write survives.  Rows are
+    dealt by bucket first, so that a bucket gets few files, large ones split.
     """
     spark = points.sparkSession
     (points.select(key, "pos", F.col("x").cast(COORD_TYPE).alias("x"),
                    F.col("y").cast(COORD_TYPE).alias("y"))
-     .withColumn("bucket", bucket_of(F.col(key)))
+     .withColumn("bucket", bucket_of(F.col(key))).hint("rebalance", "bucket")
      .write.mode("overwrite").partitionBy("bucket").parquet(path))
-    return read_points(spark, path, key)
+    return read_points(spark, path, key, points.schema[key].dataType.simpleString())
 
 
-def read_points(spark: SparkSession, path: str, key: str = "stroke_id") -> DataFrame:
-    return spark.read.parquet(path).select(key, "pos", "x", "y")
+def _stored_points(spark: SparkSession, path: str, key: str, key_type: str) -> DataFrame:
+    return spark.read.schema(f"`{key}` {key_type}, pos int, x {COORD_TYPE}, y {COORD_TYPE}, bucket int").parquet(path)
+
+
+def read_points(spark: SparkSession, path: str, key: str = "stroke_id",
+                key_type: str = "bigint") -> DataFrame:
+    """The stored point table ``(key, pos, x, y)``, which may be empty."""
+    return _stored_points(spark, path, key, key_type).select(key, "pos", "x", "y")
 
 
 def upsert_points(batch: DataFrame, path: str, key: str = "stroke_id") -> DataFrame:
@@ -55,13 +61,14 @@ def upsert_points(batch: DataFrame, path: str, key: str = "stroke_id") -> DataFr
                           F.col("y").cast(COORD_TYPE).alias("y")).withColumn(
         "bucket", bucket_of(F.col(key)))
     touched = staged.select("bucket").distinct()
-    stored = spark.read.parquet(path)
+    key_type = batch.schema[key].dataType.simpleString()
+    stored = _stored_points(spark, path, key, key_type)
     in_touched = stored.join(touched, "bucket", "left_semi")
     kept = in_touched.join(staged.select(key).distinct(), key, "left_anti")
     merged = materialize(kept.select(key, "pos", "x", "y", "bucket").unionByName(staged))
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("bucket").parquet(path))
-    return read_points(spark, path, key)
+    return read_points(spark, path, key, key_type)
 
 
 def write_stroke_documents(packed: DataFrame, path: str, key: str = "stroke_id",
@@ -82,9 +89,12 @@ def write_stroke_documents(packed: DataFrame, path: str, key: str = "stroke_id",
 
 def write_candidates_csv(candidates: DataFrame, path: str, key: str = "stroke_id",
                          key_type: str = "bigint") -> DataFrame:
-    """Write ``(key, char)`` rows as headerless UTF-8 CSV and return them read back."""
+    """Write ``(key, char)`` rows as headerless UTF-8 CSV and return them read back.
+
+    White space and line breaks in a value are kept.
+    """
     spark = candidates.sparkSession
-    candidates.select(key, "char").write.mode("overwrite").option("header", "false") \
-        .option("encoding", "UTF-8").csv(path)
-    return (spark.read.schema(f"{key} {key_type}, char string").option("header", "false")
-            .option("encoding", "UTF-8").csv(path))
+    options = {"header": "false", "encoding": "UTF-8", "escape": '"', "lineSep": "\n",
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    candidates.select(key, "char").write.mode("overwrite").options(**options).csv(path)
+    return spark.read.schema(f"{key} {key_type}, char string").options(**options, multiLine="true").csv(path)

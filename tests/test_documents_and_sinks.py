@@ -8,11 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from inkframe.operators.features import classify, feature_table
+from inkframe.operators.points import number_points, validate_points
 from inkframe.operators.rules import normalize_rules
 from inkframe.plans import documents as Dc
 from inkframe.plans import recognition as R
 from inkframe.sources import sinks
+from inkframe.sources.documents import check_documents, parse_documents, read_document_folder
 from inkframe.sources.tables import read_table
+from inkframe.streaming.jobs import document_stream, run_document_stream
 
 Q4 = Decimal("0.0001")
 
@@ -139,7 +142,6 @@ def test_classify_matches_python(spark, data_root, folder):
 
 def test_document_folder_equals_table(spark, data_root, tmp_path):
     from inkframe.operators.rules import default_rules
-    from inkframe.sources.documents import check_documents, read_document_folder
     d = os.path.join(data_root, "sf0.001")
     table = read_table(spark, d, "stroke_files").select("path", "body")
     for r in table.collect():
@@ -153,3 +155,70 @@ def test_document_folder_equals_table(spark, data_root, tmp_path):
     via_table = Dc.document_candidates(check_documents(table), default_rules(spark)).collect()
     assert sorted((r.path.replace(prefix, ""), r.char) for r in via_files) == \
         sorted((r.path, r.char) for r in via_table)
+
+
+def test_malformed_documents_are_told_apart(spark):
+    # made-up bodies, each wrong in one way
+    bodies = {
+        '[{"x": 1, "y": 2.00005}]': None,
+        ' \n[{"x": 1, "y": 2, "t": "late"}] \n': None,
+        '[{"x": "12", "y": 2}]': "null_coordinate",
+        '[{"x": true, "y": 2}]': "null_coordinate",
+        '[{"y": 2}]': "null_coordinate",
+        '[{"x": 1e25, "y": 2}]': "out_of_range",
+        '[{"x": 9999.99996, "y": 2}]': "out_of_range",
+        '[{"x": 1, "y": 2}] junk': "unreadable",
+        '[{"x": 1, "y": 2}][': "unreadable",
+        '[{"x": 1, "y": 2}]}x': "unreadable",
+        '[{"x": 1, "y": 2}],"z":1': "unreadable",
+        '[null, {"x": 1, "y": 2}]': "unreadable",
+        '{"x": 1, "y": 2}': "unreadable",
+        "": "unreadable",
+        "[]": "empty",
+    }
+    docs = spark.createDataFrame([(b, b) for b in bodies] + [("none", None)], "path string, body string")
+    got = {r.path: r for r in check_documents(docs).collect()}
+    assert {k: r.reason for k, r in got.items()} == bodies | {"none": "unreadable"}
+    assert got['[{"x": 1, "y": 2.00005}]'].pts[0].y == Decimal("2.0001")
+
+
+def test_numbered_points_have_no_gaps(spark):
+    # made-up bodies
+    docs = spark.createDataFrame([("a", '[null, {"x": 1, "y": 2}]'), ("b", "[]"), ("c", "[{}] x")],
+                                 "path string, body string")
+    rows = number_points(parse_documents(docs)).collect()
+    assert sorted((r.path, r.pos, r.x, r.y) for r in rows if r.pos == 2) == [("a", 2, 1, 2)]
+    assert [(r.x, r.y) for r in rows if r.pos == 1] == [(None, None)]
+
+
+def test_one_bad_value_rejects_one_stroke(spark):
+    # made-up strokes: valid, out of range only after rounding, without a coordinate, not a number
+    rows = [(1, 1, 1.0, 2.0), (1, 2, 3.0, 4.0), (2, 1, 9999.99996, 0.0), (3, 1, None, 0.0),
+            (4, 1, float("nan"), 0.0), (5, 1, float("inf"), 0.0)]
+    valid, rejected = validate_points(spark.createDataFrame(rows, "stroke_id long, pos int, x double, y double"))
+    assert sorted((r.stroke_id, r.pos) for r in valid.collect()) == [(1, 1), (1, 2)]
+    assert {r.stroke_id: r.reason for r in rejected.collect()} == {
+        2: "out_of_range", 3: "null_coordinate", 4: "null_coordinate", 5: "out_of_range"}
+
+
+def test_empty_point_table_round_trip(spark, tmp_path):
+    none = spark.createDataFrame([], "stroke_id long, pos int, x double, y double")
+    back = sinks.write_points(none, str(tmp_path / "points"))
+    assert back.columns == ["stroke_id", "pos", "x", "y"] and back.count() == 0
+
+
+def test_candidate_csv_keeps_white_space(spark, tmp_path):
+    # made-up candidates
+    rows = [(1, " a"), (2, "a "), (3, " "), (4, "\n"), (5, 'a"\nb'), (6, "\t"), (7, "\\")]
+    back = sinks.write_candidates_csv(spark.createDataFrame(rows, "stroke_id long, char string"), str(tmp_path / "csv"))
+    assert sorted(tuple(r) for r in back.collect()) == rows
+
+
+def test_file_names_with_spaces(spark, tmp_path):
+    folder = tmp_path / "in box"
+    (folder / "b").mkdir(parents=True)
+    (folder / "b" / "A_1 + 2%.json").write_text('[{"x": 1, "y": 2}]', encoding="utf-8")
+    assert [r.path for r in read_document_folder(spark, str(folder)).collect()][0].endswith("/in box/b/A_1 + 2%.json")
+    run_document_stream(document_stream(spark, str(folder)), str(tmp_path / "out"), str(tmp_path / "progress"))
+    points = spark.read.parquet(str(tmp_path / "out" / "points"))
+    assert [(r.path, r.label) for r in points.collect()] == [("b/A_1 + 2%.json", "A")]

@@ -14,6 +14,10 @@ A list of copies would give all pairs among them.  So each list first links its
 members to one of them only; these links are checked and joined into groups, and
 only members that are still in different groups are compared with each other.
 Pairs inside a group cannot change the groups, so none are lost.
+
+Very many edited copies of one text share a list without being similar to each other.
+Two bounds inside the join keep such pairs from leaving it: how many n-grams lie
+before the first shared one, and how far the sketches of the two sets differ.
 """
 
 from __future__ import annotations
@@ -24,7 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from inkframe.llm.components import connected_components
@@ -32,6 +36,7 @@ from inkframe.llm.tables import broadcast_if_small, limit_batches, stored
 from inkframe.llm.words import pieces, shingle_hashes, text_bytes, word_hashes
 
 COMMON_LISTS = 400_000  # n-grams known to be common: 12 bytes each on the driver and in a task
+SKETCH_LONGS = 8
 
 
 def short_lists(n: int, percent: int) -> int:
@@ -70,17 +75,18 @@ def _common(texts: DataFrame, length: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _rarest(texts: DataFrame, length: int, percent: int) -> DataFrame:
-    """Each text's number of n-grams, a key of its whole set, and its rarest n-grams."""
+    """Each text's number of n-grams, a key and a sketch of its whole set, and its rarest n-grams."""
     grams, counts = _common(texts, length)
     known = texts.sparkSession.sparkContext.broadcast((grams, counts))
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         grams, counts = known.value
         for batch in pieces(batches):
-            sizes, keys, tokens, rare = [], [], [], []
+            sizes, keys, sketches, tokens, rare = [], [], [], [], []
             for s in _sets(batch, length):
                 sizes.append(len(s))
                 keys.append(hash_set(s))
+                sketches.append(parity_sketch(s))
                 if len(grams) and len(s):
                     at = np.minimum(np.searchsorted(grams, s), len(grams) - 1)
                     often = np.where(grams[at] == s, counts[at], 0)
@@ -91,10 +97,10 @@ def _rarest(texts: DataFrame, length: int, percent: int) -> DataFrame:
                 tokens.append(s[: short_lists(len(s), percent) if len(s) else 0].view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int32()), pa.array(keys, pa.binary()),
-                 pa.array(rare, pa.int32()), pa.array(tokens, pa.list_(pa.int64()))],
-                ["id", "n", "set_key", "rare", "grams"])
+                 pa.array(sketches, pa.list_(pa.int64())), pa.array(rare, pa.int32()), pa.array(tokens, pa.list_(pa.int64()))],
+                ["id", "n", "set_key", "sketch", "rare", "grams"])
 
-    return texts.mapInArrow(pick, "id bigint, n int, set_key binary, rare int, grams array<bigint>")
+    return texts.mapInArrow(pick, "id bigint, n int, set_key binary, sketch array<bigint>, rare int, grams array<bigint>")
 
 
 def hash_set(grams: np.ndarray) -> bytes:
@@ -102,6 +108,17 @@ def hash_set(grams: np.ndarray) -> bytes:
     return hashlib.blake2b(grams.tobytes(), digest_size=16).digest()
 
 
+def parity_sketch(grams: np.ndarray) -> np.ndarray:
+    """Bits that tell of each class of n-grams whether the set holds an odd number of it.
+
+    An n-gram that only one of two sets holds changes one bit, so the sketches differ in
+    no more bits than the sets differ in n-grams.
+    """
+    bits = 64 * SKETCH_LONGS
+    odd = np.bincount((grams >> np.uint64(8)).astype(np.int64) % bits, minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _shared(x: np.ndarray, y: np.ndarray) -> int:
     """How many n-grams of the smaller set are found in the larger one, by binary search."""
     x, y = (x, y) if len(x) <= len(y) else (y, x)
@@ -149,16 +166,28 @@ def _similar(pairs: DataFrame, texts: DataFrame, length: int, percent: int) -> D
     return compared(stored(likely, "likely"), lambda grams: grams, reaching(np.uint64, _shared, len))
 
 
-def _within_reach(met: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) that can still reach the threshold, from where x and y met in short lists."""
-    met = met.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")) \
-        .where((F.col("a.n") * percent <= F.col("b.n") * 100) & (F.col("b.n") * percent <= F.col("a.n") * 100)) \
-        .groupBy("a.id", "b.id", "a.n", "b.n").agg(F.count(F.lit(1)), F.max("a.at"), F.max("b.at")) \
-        .toDF("a", "b", "a_n", "b_n", "shared", "a_last", "b_last")
-    wanted = F.ceil((F.col("a_n") + F.col("b_n")) * percent / F.lit(100 + percent))
-    # After its last shared short list, each side has only so many n-grams left to share.
-    reach = F.col("shared") + F.least(F.col("a_n") - F.col("a_last"), F.col("b_n") - F.col("b_last")) - 1
-    return met.where(reach >= wanted).select("a", "b")
+def _wanted(percent: int) -> Column:
+    """How many n-grams x and y must share to reach the threshold."""
+    return F.ceil((F.col("x.n") + F.col("y.n")) * percent / F.lit(100 + percent))
+
+
+def _can_reach(percent: int) -> Column:
+    """Whether x and y can reach the threshold if the list they meet in is the first they share.
+
+    Neither then shares anything that it holds before that list.
+    """
+    return F.least(F.col("x.n") - F.col("x.at"), F.col("y.n") - F.col("y.at")) >= _wanted(percent)
+
+
+def _sketches_allow(percent: int) -> Column:
+    """Whether x and y differ in few enough bits to reach the threshold."""
+    bits = (F.bit_count(F.col("x.sketch")[i].bitwiseXOR(F.col("y.sketch")[i])) for i in range(SKETCH_LONGS))
+    return sum(bits, F.lit(0)) <= F.col("x.n") + F.col("y.n") - 2 * _wanted(percent)
+
+
+def _pairs(met: DataFrame) -> DataFrame:
+    """The distinct pairs (a, b) of the documents x and y."""
+    return met.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
 
 
 def ngram_components(docs: DataFrame, length: int = 3, percent: int = 90,
@@ -185,9 +214,9 @@ def ngram_components(docs: DataFrame, length: int = 3, percent: int = 90,
     step = -math.log(percent / 100)
     entries = entries.withColumn("band", F.floor(F.log("n") / F.lit(step)))
     centre = entries.groupBy("gram", "band").agg(F.min(F.struct("rare", "id", "n", "at")).alias("centre"))
-    star = _within_reach(
+    star = _pairs(
         entries.join(centre, ["gram", "band"]).where("id <> centre.id")
-        .select(F.struct("id", "n", "at").alias("x"), F.struct("centre.id", "centre.n", "centre.at").alias("y")), percent)
+        .select(F.struct("id", "n", "at").alias("x"), F.col("centre").alias("y")).where(_can_reach(percent)))
     links = stored(_similar(star, texts, length, percent), "links")
     groups = stored(connected_components(links, "a", "b"), "groups")
 
@@ -201,11 +230,14 @@ def ngram_components(docs: DataFrame, length: int = 3, percent: int = 90,
         .agg(F.max(F.struct("members", "component")).alias("most")) \
         .select("gram", F.col("most.component").alias("main"))
     entries = stored(entries.join(largest, "gram"), "mixed")
-    x, y = (entries.select("gram", F.struct("id", "n", "at").alias(side), F.col("component").alias(f"{side}_component"),
+    sketches = rows.join(entries.select("id"), "id", "left_semi").select("id", "sketch").distinct()
+    entries = stored(entries.join(sketches, "id"), "sketched")
+    x, y = (entries.select("gram", F.struct("id", "n", "at", "sketch").alias(side), F.col("component").alias(f"{side}_component"),
                            (F.col("component") == F.col("main")).alias(f"{side}_main")) for side in "xy")
     once = F.col("y_main") | (F.col("x.id") < F.col("y.id"))
-    rest = _within_reach(
-        x.where("not x_main").join(y, "gram").where((F.col("x_component") != F.col("y_component")) & once), percent)
+    rest = _pairs(
+        x.where("not x_main").join(y, "gram").where((F.col("x_component") != F.col("y_component")) & once)
+        .where(_can_reach(percent)).where(_sketches_allow(percent)))
     links = links.unionByName(_similar(rest, texts, length, percent))
     groups = connected_components(links, "a", "b").withColumnRenamed("node", "set_node")
 

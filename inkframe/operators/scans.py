@@ -37,19 +37,14 @@ SCALE = 10_000
 
 
 def _dec(value):
-    """Parameters are exact decimals, or columns (one value per row)."""
+    """Parameters are exact decimals; tau may also be a column (one value per row)."""
     if isinstance(value, (Column, Decimal)):
         return value
     return Decimal(str(value))
 
 
-def _alpha_units(alpha) -> tuple[object, int]:
-    """alpha as an integer numerator over a power-of-ten denominator.
-
-    A column alpha must be a decimal with one fractional digit (the grid form).
-    """
-    if isinstance(alpha, Column):
-        return (alpha * 10).cast("long"), 10
+def _alpha_units(alpha) -> tuple[int, int]:
+    """alpha as an integer numerator over a power-of-ten denominator."""
     alpha = _dec(alpha)
     exp = -alpha.as_tuple().exponent if alpha.as_tuple().exponent < 0 else 0
     den = 10 ** exp
@@ -74,7 +69,7 @@ def _div_round_half_away(num: Column, den: int) -> Column:
 def _smooth_step(prev: Column, raw: Column, units) -> Column:
     """round4(alpha * prev + (1 - alpha) * raw) on scaled integers."""
     a, den = units
-    if not isinstance(a, Column) and a == 0:
+    if a == 0:
         return raw
     num = prev * a + raw * (F.lit(den) - a)
     return _div_round_half_away(num, den)
@@ -180,7 +175,7 @@ def smoothed_array(pts: Column, alpha=DEFAULT_ALPHA) -> Column:
     ``pts`` must be a column reference (it is read once per block).
     """
     alpha = _dec(alpha)
-    if not isinstance(alpha, Column) and alpha == 0:
+    if alpha == 0:
         return pts
     units = _alpha_units(alpha)
     first = _first_units(pts)
@@ -284,21 +279,21 @@ def thin_with_arrow(packed: DataFrame, alpha=DEFAULT_ALPHA, tau=DEFAULT_TAU,
     long strokes and large corpora cost microseconds per point instead of an
     interpreted lambda per point.  Adds ``out`` and keeps every input column.
     With ``alpha_col``/``tau_col`` the parameters are read per row (alpha as
-    a decimal with one fractional digit), so one pass can evaluate a grid.
+    a decimal), so one pass can evaluate a grid.
     """
     import pyarrow as pa
     from pyspark.sql.types import (ArrayType, IntegerType, LongType, StructField,
                                    StructType)
 
     if alpha_col is not None:
-        den = 10
+        den = 10 ** packed.schema[alpha_col].dataType.scale
     else:
         a, den = _alpha_units(_dec(alpha))
         tau_f = float(tau)
     scaled_name = "_units"
     scaled = packed.withColumn(scaled_name, F.transform(F.col(col), _to_units))
     if alpha_col is not None:
-        scaled = scaled.withColumn("_a", (F.col(alpha_col) * 10).cast("long")) \
+        scaled = scaled.withColumn("_a", (F.col(alpha_col) * den).cast("long")) \
             .withColumn("_t", F.col(tau_col).cast("double"))
     point_t = StructType([StructField("pos", IntegerType()), StructField("x", LongType()),
                           StructField("y", LongType())])

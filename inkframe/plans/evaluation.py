@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from inkframe.operators import directions as D
 from inkframe.operators.features import classify, feature_table
 from inkframe.operators.points import check_strokes, keep_rows
-from inkframe.operators.rules import match_prefix, normalize_rules, rule_matches
+from inkframe.operators.rules import match_prefix, normalize_rules, normalized_prefix, rule_matches
 from inkframe.operators.scans import DEFAULT_ALPHA, DEFAULT_TAU, thin_with_arrow
 from inkframe.plans import recognition as R
+from inkframe.session import materialize
 from inkframe.sources.tables import read_table
 
 KEY = "stroke_id"
@@ -144,6 +145,24 @@ def rule_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.coalesce("sole", F.lit(0)).cast("long").alias("sole")))
 
 
+def rule_precision(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per rule, the share of the labelled strokes it matches whose label is its character.
+
+    Each stroke counts once, under its resolved label.  A rule that matches nothing, or
+    whose prefix holds other words than directions, has counts of 0 and no precision.
+    """
+    seqs = training_sequences(spark, data_dir).select(F.struct(KEY, "label").alias("_k"), "dirs")
+    hits = (match_prefix(seqs, R.rules_table(spark, data_dir), key="_k", extra=("prefix",))
+            .groupBy("char", "prefix")
+            .agg(F.count(F.lit(1)).alias("matched"), F.count_if(F.col("_k.label") == F.col("char")).alias("correct")))
+    rules = read_table(spark, data_dir, "char_rules").select(
+        "rule_id", "char", normalized_prefix(F.col("prefix")).alias("prefix")).alias("r")
+    same = F.col("r.char").eqNullSafe(F.col("h.char")) & (F.col("r.prefix") == F.col("h.prefix"))
+    counts = rules.join(hits.alias("h"), same, "left").select(
+        "rule_id", "r.char", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("matched", "correct")])
+    return counts.withColumn("precision", F.when(F.col("matched") > 0, F.col("correct") / F.col("matched")))
+
+
 def unmatched_sequences(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """The k most frequent direction sequences that no rule matches."""
     seqs = R.sequences_of(R.analyze(R.valid_strokes(spark, data_dir)))
@@ -222,10 +241,30 @@ def corner_counts_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.select("label", "n_corners", "strokes", (F.col("strokes") / total).alias("share"))
 
 
+def corner_cells_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In which grid cells each labelled character has its corners.
+
+    ``share`` is the part of the label's valid strokes with a corner in the cell: what a
+    rule's ``corner_cell`` bound on that cell would let through.
+    """
+    corners = R.corner_features(spark, data_dir).select(KEY, "corner_cells")
+    # One more entry per stroke, for cell -1, counts the label's strokes.
+    cells = F.concat(F.array(F.lit(-1)), F.array_distinct("corner_cells"))
+    groups = (stroke_labels_distinct(spark, data_dir).join(corners, KEY)
+              .select("label", "corner_cells", F.explode(cells).alias("cell"))
+              .groupBy("label", "cell")
+              .agg(F.sum(F.size(F.filter("corner_cells", lambda c: c == F.col("cell")))).alias("corners"),
+                   F.count(F.lit(1)).alias("strokes")))
+    total = F.max(F.when(F.col("cell") == -1, F.col("strokes"))).over(Window.partitionBy("label"))
+    return groups.withColumn("share", F.col("strokes") / total).where(F.col("cell") >= 0)
+
+
 def classify_vs_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often feature-based classification beats the sole-candidate rule."""
-    ev = evaluate_strokes(spark, data_dir)
-    chosen = R.classify_strokes(spark, data_dir).select(KEY, F.col("char").alias("_char"))
+    feats = materialize(R.features(spark, data_dir))
+    cands = R.candidate_strings(feats.select(KEY), match_prefix(feats, R.rules_table(spark, data_dir)))
+    ev = evaluate_with(labels(spark, data_dir).select(KEY, "annotator", "label"), cands)
+    chosen = classify(feats, read_table(spark, data_dir, "char_rules")).select(KEY, F.col("char").alias("_char"))
     both = ev.join(chosen, KEY, "left")
     cls_ok = F.coalesce(F.col("_char") == F.col("expected"), F.lit(False))
     return both.agg(
@@ -241,6 +280,12 @@ ALPHA_GRID = ("0.5", "0.6", "0.7", "0.8", "0.9")
 TAU_GRID = (1, 2, 3, 4, 6)
 
 
+def alpha_type(alphas) -> str:
+    """The decimal type that holds every alpha in full; one decimal at least."""
+    digits = max(1, *(-Decimal(a).as_tuple().exponent for a in alphas))
+    return f"decimal({digits + 1},{digits})"
+
+
 def parameter_sweep(spark: SparkSession, data_dir: str,
                     alphas=ALPHA_GRID, taus=TAU_GRID) -> DataFrame:
     """Accuracy for every (alpha, tau) pair of the grid, in one job.
@@ -249,7 +294,7 @@ def parameter_sweep(spark: SparkSession, data_dir: str,
     generator (no join), and the scan kernel reads alpha and tau from the row,
     so the points are scanned and shuffled once for the whole grid.
     """
-    grid = F.array(*[F.struct(F.lit(Decimal(a)).cast("decimal(2,1)").alias("alpha"),
+    grid = F.array(*[F.struct(F.lit(Decimal(a)).cast(alpha_type(alphas)).alias("alpha"),
                               F.lit(t).cast("int").alias("tau"))
                      for a in alphas for t in taus])
     checked = checked_points(spark, data_dir)
@@ -264,7 +309,7 @@ def parameter_sweep(spark: SparkSession, data_dir: str,
     per = cands.groupBy("_k").agg(F.array_join(F.array_sort(F.collect_set("char")), ",").alias("actual"))
     lab = labels(spark, data_dir).select(KEY, "label")
     pairs = spark.createDataFrame([(Decimal(a), t) for a in alphas for t in taus],
-                                  "alpha decimal(2,1), tau int")
+                                  f"alpha {alpha_type(alphas)}, tau int")
     evaluated = (lab.select(KEY, "label", F.explode(grid).alias("_g"))
                  .select(F.struct(KEY, F.col("_g.alpha").alias("alpha"), F.col("_g.tau").alias("tau"))
                          .alias("_k"), "label", "_g.alpha", "_g.tau")
@@ -286,29 +331,29 @@ def tune_parameters(spark: SparkSession, data_dir: str, alphas=ALPHA_GRID,
     The sweep (one row per grid pair) is computed by Spark; the walk over at
     most ``len(alphas) * len(taus)`` summary rows is then done on the driver.
     """
-    sweep = {(str(r["alpha"]), r["tau"]): r for r in parameter_sweep(spark, data_dir, alphas, taus).collect()}
-    a_list, t_list = list(alphas), list(taus)
+    sweep = {(r["alpha"], r["tau"]): r for r in parameter_sweep(spark, data_dir, alphas, taus).collect()}
+    a_list, t_list = [Decimal(a) for a in alphas], list(taus)
 
     def acc(pair):
         v = sweep[pair]["accuracy"]
         return -1.0 if v is None else v
 
-    cur = (str(Decimal(start[0])), start[1])
+    cur = (Decimal(start[0]), start[1])
     path = [cur]
     while True:
         ai, ti = a_list.index(cur[0]), t_list.index(cur[1])
         neigh = [(a_list[i], cur[1]) for i in (ai - 1, ai + 1) if 0 <= i < len(a_list)]
         neigh += [(cur[0], t_list[i]) for i in (ti - 1, ti + 1) if 0 <= i < len(t_list)]
-        best = sorted(neigh, key=lambda p: (-acc(p), Decimal(p[0]), p[1]))[0]
+        best = sorted(neigh, key=lambda p: (-acc(p), p[0], p[1]))[0]
         if acc(best) > acc(cur):
             cur = best
             path.append(cur)
         else:
             break
-    rows = [(i, Decimal(p[0]), p[1], sweep[p]["passed"], sweep[p]["total"], sweep[p]["accuracy"])
+    rows = [(i, p[0], p[1], sweep[p]["passed"], sweep[p]["total"], sweep[p]["accuracy"])
             for i, p in enumerate(path)]
     return spark.createDataFrame(
-        rows, "step int, alpha decimal(2,1), tau int, passed bigint, total bigint, accuracy double")
+        rows, f"step int, alpha {alpha_type(alphas)}, tau int, passed bigint, total bigint, accuracy double")
 
 
 # ------------------------------------------------------------ learning from labels
@@ -369,7 +414,7 @@ def induce_from(train: DataFrame, max_len: int = 6) -> DataFrame:
 
 def induce_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The longest prefix that at least half of each label's strokes share."""
-    return induce_from(training_sequences(spark, data_dir))
+    return induce_from(materialize(training_sequences(spark, data_dir)))
 
 
 RANGE_FEATURES = ("n_dirs", "n_corners", "aspect", "_end_col", "_end_row")
@@ -414,7 +459,7 @@ def holdout_classify(spark: SparkSession, data_dir: str,
     feats = labelled_features(spark, data_dir)
     when = read_table(spark, data_dir, "strokes").select(KEY, "captured_at")
     cut = F.to_timestamp(F.lit(split))
-    dated = feats.join(when, KEY).where(F.col("captured_at").isNotNull())
+    dated = materialize(feats.join(when, KEY).where(F.col("captured_at").isNotNull()))
     train = dated.where(F.col("captured_at") < cut)
     test = dated.where(F.col("captured_at") >= cut)
     learned = induce_from(keep_rows(train.select(KEY, "label", "dirs"), F.size("dirs") > 0))

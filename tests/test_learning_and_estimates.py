@@ -111,3 +111,45 @@ def test_parameter_sweep_row_equals_direct_evaluation(spark, sf001):
     direct = V.summarize(V.evaluate_with(V.labels(spark, sf001).select("stroke_id", "annotator", "label"),
                                          V.candidate_table(spark, sf001, Decimal("0.6"), 4))).first()
     assert (row.passed, row.total) == (direct.passed, direct.total)
+
+
+def test_sweep_keeps_every_decimal_of_alpha(spark, sf001):
+    from decimal import Decimal
+    row, = V.parameter_sweep(spark, sf001, alphas=("0.85",), taus=(2,)).collect()
+    direct = V.summarize(V.evaluate_with(V.labels(spark, sf001).select("stroke_id", "annotator", "label"),
+                                         V.candidate_table(spark, sf001, Decimal("0.85"), 2))).first()
+    assert (row.alpha, row.passed, row.total) == (Decimal("0.85"), direct.passed, direct.total)
+
+
+def test_rule_precision_matches_brute_force(spark, data_root, sf001):
+    for folder in (sf001, f"{data_root}/odd"):
+        train = V.training_sequences(spark, folder).collect()
+        want = []
+        for rule in V.read_table(spark, folder, "char_rules").collect():
+            prefix = [(word or "?").strip(" ").lower() for word in rule.prefix or []]
+            hits = [s.label for s in train if prefix and s.dirs[:len(prefix)] == prefix]
+            correct = hits.count(rule.char)
+            want.append((rule.rule_id, rule.char, len(hits), correct, correct / len(hits) if hits else None))
+        got = [tuple(r) for r in V.rule_precision(spark, folder).collect()]
+        assert sorted(got, key=repr) == sorted(want, key=repr)
+
+
+def test_corner_cells_match_brute_force(spark, data_root, sf001):
+    for folder in (sf001, f"{data_root}/odd"):
+        cells = {r.stroke_id: r.corner_cells for r in R.corner_features(spark, folder).collect()}
+        strokes, corners, total = Counter(), Counter(), Counter()
+        for stroke, label in {(r.stroke_id, r.label) for r in V.labels(spark, folder).collect()}:
+            if stroke in cells:
+                total[label] += 1
+                corners.update((label, c) for c in cells[stroke])
+                strokes.update((label, c) for c in set(cells[stroke]))
+        want = {k: (corners[k], n, n / total[k[0]]) for k, n in strokes.items()}
+        assert {(r.label, r.cell): (r.corners, r.strokes, r.share)
+                for r in V.corner_cells_by_label(spark, folder).collect()} == want
+
+
+def test_classification_against_sole_candidates(spark, sf001):
+    chosen = {r.stroke_id: r.char for r in R.classify_strokes(spark, sf001).collect()}
+    rows = [(r.passed, chosen.get(r.stroke_id) == r.expected) for r in V.evaluate_strokes(spark, sf001).collect()]
+    assert tuple(V.classify_vs_candidates(spark, sf001).first()) == (
+        len(rows), sum(p for p, _ in rows), sum(c for _, c in rows), sum(not p and not c for p, c in rows))

@@ -21,6 +21,16 @@ from inkframe.llm.tables import broadcast_if_small, read_corpus, stored
 from inkframe.session import scratch_path
 
 
+KEY = "row_key"
+
+
+def keyed(docs: DataFrame) -> DataFrame:
+    """The documents with a stored key for each row, as ids can be missing, shared or repeated."""
+    if KEY in docs.columns:
+        return docs
+    return stored(docs.withColumn(KEY, F.monotonically_increasing_id()), "keyed")
+
+
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The documents whose doc_id is not among the rejected ones."""
     rejected = broadcast_if_small(stored(rejected.select("doc_id").distinct(), "rejected"))
@@ -28,9 +38,16 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without any language: no text, or no letter in it."""
-    found = identify_languages(docs, F.lit(True)).withColumnRenamed("id", "doc_id")
-    return _without(docs, found.where(F.col("lang_pred") == UNKNOWN))
+    """Drop documents without text or without a letter in it; name the language of those that lack one.
+
+    Without any labelled document there is nothing to learn from, and languages stay null.
+    """
+    docs = keyed(docs).where(F.col("text").rlike(r"\p{L}"))
+    found = identify_languages(docs, F.lit(True), id_col=KEY).where(F.col("lang_pred") != UNKNOWN)
+    nameless = broadcast_if_small(stored(docs.where("lang is null").select(KEY), "nameless"))
+    named = stored(found.withColumnRenamed("id", KEY).join(nameless, KEY, "left_semi").select(KEY, "lang_pred"), "named")
+    return docs.join(broadcast_if_small(named), KEY, "left") \
+        .withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inkframe.llm.decontamination import find_contained_items
@@ -32,9 +32,15 @@ def keyed(docs: DataFrame) -> DataFrame:
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The documents whose doc_id is not among the rejected ones."""
-    rejected = broadcast_if_small(stored(rejected.select("doc_id").distinct(), "rejected"))
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    """The rows whose key is not among the rejected ones."""
+    rejected = broadcast_if_small(stored(rejected.select(KEY).distinct(), "rejected"))
+    return docs.join(rejected, KEY, "left_anti").select(docs.columns)
+
+
+def _without_others(docs: DataFrame, groups: DataFrame, chosen: Column) -> DataFrame:
+    """Keep one row of each group: the one whose key ``chosen`` picks. ``groups`` has key and group of rows."""
+    groups = stored(groups.join(docs.select(KEY, "doc_id"), KEY), "groups")
+    return _without(docs, groups.join(groups.groupBy("group").agg(chosen.alias(KEY)), KEY, "left_anti"))
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,20 +57,26 @@ def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the newest of each group of equal texts."""
-    found = DigestIndex(spark, scratch_path(spark, "digests")).add(docs).withColumnRenamed("id", "doc_id")
-    return _without(docs, found.where("not kept"))
+    """Keep the newest of each group of equal texts; one without an id only if none has an id."""
+    docs = keyed(docs)
+    found = DigestIndex(spark, scratch_path(spark, "digests")).add(docs, id_col=KEY).where("group_size > 1")
+    newest = F.max(F.struct("doc_id", KEY))[KEY]
+    return _without_others(docs, found.select(F.col("id").alias(KEY), F.col("keep_id").alias("group")), newest)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group linked by 80% of their five-word shingles."""
-    found = ngram_components(docs, length=5, percent=80).withColumnRenamed("id", "doc_id")
-    return _without(docs, found.where("doc_id <> component_id"))
+    """Keep one document of each group linked by 80% of their five-word shingles: the oldest that has an id."""
+    docs = keyed(docs)
+    found = ngram_components(docs, length=5, percent=80, id_col=KEY)
+    oldest = F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", KEY))[KEY]
+    return _without_others(docs, found.select(F.col("id").alias(KEY), F.col("component_id").alias("group")), oldest)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that contain an item of the benchmark."""
-    return _without(docs, find_contained_items(docs, read_corpus(spark, sf_dir, "benchmark")))
+    docs = keyed(docs)
+    found = find_contained_items(docs, read_corpus(spark, sf_dir, "benchmark"), doc_col=KEY)
+    return _without(docs, found.withColumnRenamed("doc_id", KEY))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

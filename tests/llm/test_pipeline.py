@@ -39,3 +39,18 @@ def test_missing_languages_are_named(spark, tmp_path):
     docs = spark.read.parquet(corpus(spark, tmp_path, rows) + "/documents.parquet")
     found = corpus_pipeline.keep_languages(spark, docs, str(tmp_path)).collect()
     assert sorted((r["doc_id"], r["lang"]) for r in found) == [(k, ("aa", "bb")[k % 2]) for k in range(200)]
+
+
+def test_rows_without_an_id_of_their_own(spark, tmp_path, texts):
+    a, b, c, d, e, f, leak, g, near = texts[:9]
+    edited = near + " more"
+    rows = [(1, a), (1, a),  # loaded twice
+            (None, b), (5, b), (None, c), (None, c), (None, "12 !!"), (None, d + " " + leak), (None, near), (9, edited),
+            (7, e), (7, f), (8, e),  # one id on two texts, of which one has a newer copy
+            (None, g)]
+    folder = corpus(spark, tmp_path, [(k, text, "en") for k, text in rows], [(1, leak)])
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, folder)
+    assert sorted(((r["doc_id"] or 0, r["text"]) for r in docs.collect())) == sorted(
+        [(1, a), (5, b), (0, c), (9, edited), (7, f), (8, e), (0, g)])

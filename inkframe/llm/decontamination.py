@@ -18,24 +18,29 @@ from pyspark.sql import functions as F
 from inkframe.llm.tables import broadcast_if_small, stored
 
 
-def _words(text: str) -> Column:
-    """Lower-cased runs of letters and digits; white space, punctuation and markup only separate."""
-    return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
-
+#: Thai to Lao, Myanmar, Khmer, kana, Chinese characters: scripts that put no spaces between words.
+UNSPACED = r"[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u4DBF\u4E00-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}]"
 
-def _shingles(df: DataFrame, length: int, *keys: str) -> DataFrame:
-    """A row for each run of ``length`` words: the keys, the words and the run's first place."""
-    size = F.size("words")
-    return df.select(*keys, _words("text").alias("words")).select(
-        *keys, "words", F.explode(F.when(size >= length, F.sequence(F.lit(0), size - length))).alias("at"))
 
+def _words(text: str) -> Column:
+    """Lower-cased runs of letters and digits; white space, punctuation and markup only separate.
 
-def _hash(length: int) -> Column:
-    return F.xxhash64(*[F.get("words", F.col("at") + k) for k in range(length)])
+    In scripts without spaces each character is a word.
+    """
+    return F.array_remove(F.split(F.lower(text), rf"[^\p{{L}}\p{{N}}]+|(?={UNSPACED})|(?<={UNSPACED})"), "")
 
 
-def _run(length: int) -> Column:
-    return F.concat_ws(" ", *[F.get("words", F.col("at") + k) for k in range(length)])
+def _shingles(df: DataFrame, spans: list[int], *keys: str) -> DataFrame:
+    """A row for each run of as many words as one of ``spans``: keys, the text's size, span, hash and words."""
+    size, step = F.size("words"), max(spans) + 1
+    # Place and span travel as one number, which Spark can list without a function call for each.
+    places = [F.when(size >= n, F.sequence(F.lit(n), (size - n) * step + n, F.lit(step))).otherwise(F.array().cast("array<int>"))
+              for n in spans]
+    runs = df.select(*keys, _words("text").alias("words")).select(*keys, "words", F.explode(F.concat(*places)).alias("place"))
+    at, span = F.floor(F.col("place") / step).cast("int"), F.col("place") % step
+    run = [F.get("words", at + k) if k < min(spans) else F.when(span > k, F.get("words", at + k)) for k in range(max(spans))]
+    return runs.select(*keys, F.size("words").alias("size"), span.alias("span"), F.xxhash64(*run).alias("shingle"),
+                       F.concat_ws(" ", *run).alias("run"))
 
 
 def find_contained_items(docs: DataFrame, items: DataFrame, length: int = 5, threshold: float = 0.8,
@@ -43,18 +48,19 @@ def find_contained_items(docs: DataFrame, items: DataFrame, length: int = 5, thr
     """Pairs of a document and an item of which it holds at least ``threshold``.
 
     Returns doc_id, item_id, item_shingles, shared_shingles and containment, one row
-    per pair.  Null, empty and short texts (under ``length`` words) have no shingles
-    and match nothing.  Rows that repeat a document's id are one document; items that
+    per pair.  An item of fewer than ``length`` words is one shingle, which a document
+    must hold in full; texts without a word match nothing.  Rows that repeat a document's id are one document; items that
     repeat a text are reported under each id, and repeated rows of one item once.
     Documents without an id are not searched.  Other columns are not read.
     """
     texts = docs.select(F.col(doc_col).alias("doc"), F.col(text_col).alias("text")).where("doc is not null")
     wanted = items.select(F.col(item_col).alias("item"), F.col(text_col).alias("text")).distinct() \
         .withColumn("key", F.xxhash64("item", "text"))
-    runs = _shingles(wanted, length, "key", "item").select(
-        "key", "item", _hash(length).alias("shingle"), _run(length).alias("run")).distinct()
+    runs = _shingles(wanted, [*range(1, length + 1)], "key", "item").where(F.col("span") == F.least("size", F.lit(length))) \
+        .select("key", "item", "span", "shingle", "run").distinct()
     sizes = runs.groupBy("key").agg(F.count(F.lit(1)).alias("item_shingles"))
     runs = stored(runs.join(sizes, "key"), "items")
+    spans = sorted(row["span"] for row in runs.select("span").distinct().collect()) or [length]
 
     largest = F.pow(2, F.ceil(F.log2("item_shingles")))  # of the item's size class
     kept = F.floor(largest * (1 - threshold) + 1e-9) + 1
@@ -62,11 +68,11 @@ def find_contained_items(docs: DataFrame, items: DataFrame, length: int = 5, thr
     sketch = runs.withColumn("rank", rank).where(F.col("rank") <= kept).select("key", "shingle")
 
     candidates = stored(
-        _shingles(texts, length, "doc").select("doc", _hash(length).alias("shingle"))
+        _shingles(texts, spans, "doc").select("doc", "shingle")
         .join(sketch, "shingle").select("doc", "key").distinct(), "candidates")
     found = broadcast_if_small(stored(candidates.select("doc").distinct(), "found"))
-    held = _shingles(texts.join(found, "doc", "left_semi"), length, "doc") \
-        .select("doc", _run(length).alias("run")).join(runs, "run") \
+    held = _shingles(texts.join(found, "doc", "left_semi"), spans, "doc") \
+        .select("doc", "run").join(runs.drop("span", "shingle"), "run") \
         .join(candidates, ["doc", "key"], "left_semi")
     return held.groupBy("doc", "key", "item", "item_shingles") \
         .agg(F.count_distinct("run").alias("shared_shingles")) \

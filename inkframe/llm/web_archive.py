@@ -39,12 +39,13 @@ def page_text(markup: str) -> str:
 
 
 def parse_headers(block: str) -> tuple[str, dict[str, str]]:
-    """The first line of a header block, and its fields; a repeated field keeps all values."""
+    """The first line of a header block, and its fields; a repeated field keeps all values, in any case of its name."""
     first, *lines = re.sub(r"\r?\n[ \t]+", " ", block).splitlines() or [""]
     fields: dict[str, str] = {}
+    names: dict[str, str] = {}  # as first written
     for name, colon, value in (line.partition(":") for line in lines):
         if colon:
-            name, value = name.strip(), value.strip()
+            name, value = names.setdefault(name.strip().lower(), name.strip()), value.strip()
             fields[name] = f"{fields[name]}, {value}" if name in fields else value
     return first, fields
 
@@ -71,8 +72,10 @@ def derive(response: str) -> list[dict]:
     digest = named.get("warc-payload-digest") or sha1_digest(payload)
     text = page_text(payload)
     ids = {kind: f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, source + kind)}>" for kind in ("conversion", "metadata")}
-    about = {"source-status": status, "source-content-type": sent.get("Content-Type", ""), "source-payload-digest": digest,
+    kind_sent = next((value for name, value in sent.items() if name.lower() == "content-type"), "")
+    about = {"source-status": status, "source-content-type": kind_sent, "source-payload-digest": digest,
              "conversion-record-id": ids["conversion"], "conversion-digest": sha1_digest(text), "text-length": str(len(text))}
+    about |= {f"source-header-{name}": value for name, value in sent.items()}
     contents = {"conversion": ("text/plain", text),
                 "metadata": ("application/warc-fields", "".join(f"{k}: {v}\r\n" for k, v in about.items()))}
     return [{"record_id": ids[kind], "warc_type": kind, "refers_to": source, "target_uri": named.get("warc-target-uri"),
@@ -85,7 +88,8 @@ def derive_records(responses: DataFrame, id_col: str = "id", record_col: str = "
     """Metadata and conversion records of response records given as whole text.
 
     ``source_digest`` and ``source_headers`` are those of the response, whose id is in
-    ``refers_to``.  Null, empty and cut-off records and records of other types give no
+    ``refers_to``; the metadata record's text lists the headers too.  Responses without
+    an id give records without one.  Null, empty and cut-off records and records of other types give no
     rows; repeated ones give the same rows again; an empty page gives records with an
     empty text.  Other columns are not read.
     """
@@ -96,8 +100,10 @@ def derive_records(responses: DataFrame, id_col: str = "id", record_col: str = "
             rows = [{"id": key} | row for key, record in zip(frame["id"], frame["record"]) if record for row in derive(record)]
             yield pd.DataFrame(rows, columns=names)
 
-    return responses.select(F.col(id_col).cast("bigint").alias("id"), F.col(record_col).alias("record")) \
-        .where("id is not null and record is not null").mapInPandas(convert, RECORDS)
+    # As text, since pandas turns whole numbers into floats when one is missing.
+    return responses.select(F.col(id_col).cast("bigint").cast("string").alias("id"), F.col(record_col).alias("record")) \
+        .where("record is not null").mapInPandas(convert, RECORDS.replace("id bigint", "id string", 1)) \
+        .withColumn("id", F.col("id").cast("bigint"))
 
 
 def write_records(records: DataFrame, path: str) -> None:

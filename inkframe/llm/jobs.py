@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inkframe.llm.decontamination import find_contained_items
+from inkframe.llm.embedding_join import embedding_components
 from inkframe.llm.exact_dedup import DigestIndex
 from inkframe.llm.language import identify_languages
 from inkframe.llm.ngram_join import ngram_components
@@ -91,3 +92,8 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents read like those labelled as good, by language."""
     docs, labels = (read_corpus(spark, data_dir, name) for name in ("documents", "labels"))
     return perplexity_filter(docs, labels.where("quality = 1")).withColumnRenamed("id", "doc_id")
+
+
+def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of vectors of one label that are linked by a cosine of 0.93 or more."""
+    return embedding_components(read_corpus(spark, data_dir, "embeddings"), cosine=0.93)

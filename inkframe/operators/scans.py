@@ -2,12 +2,12 @@
 
 Each output value depends on the previous *output* (smoothing rounds at every
 step, thinning compares with the last *kept* point), so neither ``lag`` nor a
-window frame can express them.  They run as an ``aggregate`` fold over the
-stroke's packed point array, evaluated in the JVM, in parallel across strokes,
-with no Python worker and no extra shuffle.  Inside the fold coordinates are
-exact integers in units of 10^-4 (the decimal(8,4) grid), so each step is
-long arithmetic with explicit half-away-from-zero rounding instead of decimal
-object arithmetic.
+window frame can express them.  They run over the packed point array of each
+stroke, without an extra shuffle, and in one of two ways with equal results:
+:func:`thin_with_arrow` steps all strokes of an Arrow batch together in numpy,
+and an ``aggregate`` fold runs in the JVM without a Python worker.  Both work on
+exact integers in units of 10^-4 (the decimal(8,4) grid) with explicit
+half-away-from-zero rounding.
 
 Spark arrays are immutable, so appending one element copies the array; a plain
 fold that collects its output is quadratic in the stroke length.  The fold is
@@ -19,11 +19,15 @@ points instead of 5 * 10^7), while short strokes pay almost nothing extra.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from decimal import Decimal
-from typing import Callable
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from inkframe.functions.geometry import COORD_TYPE
 
@@ -221,104 +225,91 @@ def thinned_array(pts: Column, alpha=DEFAULT_ALPHA, tau=DEFAULT_TAU,
 
 # ---------------------------------------------------------------- Arrow kernel
 
-def _thin_lists(offsets, pos, xs, ys, a, den: int, tau, metric: str,
-                smooth_only: bool):
-    """Smoothing (and thinning) over flat point lists cut by ``offsets``.
+def scan_strokes(starts: np.ndarray, lengths: np.ndarray, points: np.ndarray, a: np.ndarray, den: int,
+                 tau: np.ndarray, metric: str | None) -> tuple[np.ndarray, np.ndarray]:
+    """Smooth many strokes at once and thin them unless ``metric`` is None.
 
-    Integer arithmetic on coordinates in units of 10^-4, half away from zero,
-    exactly as the JVM fold; returns the kept positions and coordinates with
-    their new offsets.
+    ``points`` holds x and y of all strokes in units of 10^-4; stroke k has ``lengths[k]`` of
+    them from ``starts[k]`` on, its weight of the history is ``a[k] / den``.  All strokes step
+    together: one numpy operation takes each of them from its i-th point to the next.  The
+    arithmetic is on integers, rounded half away from zero, exactly as in the JVM fold.
+    Returns the smoothed points and which of them are kept.
     """
-    import math
-    out_pos, out_x, out_y, out_off = [], [], [], [0]
-    per_row = isinstance(a, list)
-    for i in range(len(offsets) - 1):
-        s, e = offsets[i], offsets[i + 1]
-        ai = a[i] if per_row else a
-        ti = tau[i] if per_row else tau
-        if e > s:
-            a_, b, t_ = ai, den - ai, ti
-            tau_units = round(t_ * SCALE)
-            sx, sy = xs[s], ys[s]
-            kx, ky = sx, sy
-            out_pos.append(pos[s]); out_x.append(sx); out_y.append(sy)
-            for j in range(s + 1, e):
-                if a_:
-                    nx = a_ * sx + b * xs[j]
-                    ny = a_ * sy + b * ys[j]
-                    if den > 1:
-                        sx = (2 * nx + den) // (2 * den) if nx >= 0 else -((-2 * nx + den) // (2 * den))
-                        sy = (2 * ny + den) // (2 * den) if ny >= 0 else -((-2 * ny + den) // (2 * den))
-                    else:
-                        sx, sy = nx, ny
-                else:
-                    sx, sy = xs[j], ys[j]
-                if smooth_only:
-                    keep = True
-                elif metric == "euclid":
-                    dx = (sx - kx) / SCALE
-                    dy = (sy - ky) / SCALE
-                    keep = math.sqrt(dx * dx + dy * dy) > t_
-                else:
-                    keep = max(abs(sx - kx), abs(sy - ky)) >= tau_units
-                if keep:
-                    kx, ky = sx, sy
-                    out_pos.append(pos[j]); out_x.append(sx); out_y.append(sy)
-        out_off.append(len(out_pos))
-    return out_off, out_pos, out_x, out_y
+    order = np.argsort(-lengths, kind="stable")
+    starts, lengths, a, tau = starts[order], lengths[order], a[order], tau[order]
+    # How many strokes have an i-th point; with the longest first, they are the first ones.
+    steps = np.searchsorted(-lengths, -np.arange(lengths.max(initial=0)), side="left")
+    if den > 10**10:  # more decimals of alpha than 64 bits hold
+        points, a = points.astype(object), a.astype(object)
+    smoothed, keep = points.copy(), np.full(points.shape[1], metric is None)
+    last = kept = points[:, starts[: steps[0] if len(steps) else 0]]
+    keep[starts[: last.shape[1]]] = True
+    for i, n in enumerate(steps[1:], 1):
+        at = starts[:n] + i
+        moved = a[:n] * last[:, :n] + (den - a[:n]) * points[:, at]
+        last = np.where(moved < 0, -((den - 2 * moved) // (2 * den)), (2 * moved + den) // (2 * den))
+        smoothed[:, at] = last
+        if metric:
+            kept = kept[:, :n]
+            step = (last - kept).astype(np.int64)
+            if metric == "euclid":
+                dx, dy = step / SCALE
+                far = np.sqrt(dx * dx + dy * dy) > tau[:n]
+            else:
+                far = np.abs(step).max(axis=0) >= np.rint(tau[:n] * SCALE)
+            keep[at[far]] = True
+            kept = np.where(far, last, kept)
+    return smoothed.astype(np.int64), keep
+
+
+def _units(column: pa.Array) -> np.ndarray:
+    """A decimal(8,4) column in units of 10^-4; what stands for null is open."""
+    column = column.cast(pa.decimal128(8, 4))
+    return np.frombuffer(column.buffers()[1], np.int64).reshape(-1, 2)[column.offset : column.offset + len(column), 0]
+
+
+def _decimals(units: np.ndarray) -> pa.Array:
+    wide = np.stack([units, units >> 63], axis=1)
+    return pa.Array.from_buffers(pa.decimal128(8, 4), len(units), [None, pa.py_buffer(wide)])
 
 
 def thin_with_arrow(packed: DataFrame, alpha=DEFAULT_ALPHA, tau=DEFAULT_TAU,
                     metric: str = "euclid", col: str = "pts", out: str = "kept",
                     smooth_only: bool = False, alpha_col: str | None = None,
                     tau_col: str | None = None) -> DataFrame:
-    """The smoothing/thinning fold as an Arrow-batch kernel (``mapInArrow``).
-
-    Same results as :func:`thinned_array`, linear in the stroke length: each
-    Arrow batch of packed strokes is processed by one tight integer loop, so
-    long strokes and large corpora cost microseconds per point instead of an
-    interpreted lambda per point.  Adds ``out`` and keeps every input column.
-    With ``alpha_col``/``tau_col`` the parameters are read per row (alpha as
-    a decimal), so one pass can evaluate a grid.
-    """
-    import pyarrow as pa
-    from pyspark.sql.types import (ArrayType, IntegerType, LongType, StructField,
-                                   StructType)
+    """The smoothing/thinning fold over Arrow batches of packed strokes (``mapInArrow``).
 
+    Same results as :func:`thinned_array`, linear in the stroke length.  Adds ``out`` and
+    keeps every input column; a stroke with a missing coordinate gets null.  With
+    ``alpha_col``/``tau_col`` the parameters are read per row (alpha as a decimal), so one
+    pass can evaluate a grid.
+    """
     if alpha_col is not None:
         den = 10 ** packed.schema[alpha_col].dataType.scale
+        given = packed.withColumn("_a", (F.col(alpha_col) * den).cast("long")).withColumn("_t", F.col(tau_col).cast("double"))
     else:
         a, den = _alpha_units(_dec(alpha))
-        tau_f = float(tau)
-    scaled_name = "_units"
-    scaled = packed.withColumn(scaled_name, F.transform(F.col(col), _to_units))
-    if alpha_col is not None:
-        scaled = scaled.withColumn("_a", (F.col(alpha_col) * den).cast("long")) \
-            .withColumn("_t", F.col(tau_col).cast("double"))
-    point_t = StructType([StructField("pos", IntegerType()), StructField("x", LongType()),
-                          StructField("y", LongType())])
-    schema = StructType(list(scaled.schema.fields) + [StructField("_kept", ArrayType(point_t))])
+        given = packed
+    schema = StructType([*given.schema.fields, StructField(out, given.schema[col].dataType)])
 
-    def kernel(batches):
+    def kernel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            units = batch.column(scaled_name)
-            offsets = units.offsets.to_pylist()
-            values = units.values
-            pos = values.field("pos").to_pylist()
-            xs = values.field("x").to_pylist()
-            ys = values.field("y").to_pylist()
-            if alpha_col is not None:
-                pa_, pt_ = batch.column("_a").to_pylist(), batch.column("_t").to_pylist()
-            else:
-                pa_, pt_ = a, tau_f
-            off, kp, kx, ky = _thin_lists(offsets, pos, xs, ys, pa_, den, pt_, metric, smooth_only)
-            kept = pa.ListArray.from_arrays(
-                pa.array(off, pa.int32()),
-                pa.StructArray.from_arrays([pa.array(kp, pa.int32()), pa.array(kx, pa.int64()),
-                                            pa.array(ky, pa.int64())], names=["pos", "x", "y"]))
-            yield pa.RecordBatch.from_arrays(list(batch.columns) + [kept],
-                                             names=list(batch.schema.names) + ["_kept"])
-
-    result = scaled.mapInArrow(kernel, schema)
-    return result.withColumn(out, _from_units(F.col("_kept"))).drop(
-        "_kept", scaled_name, *(["_a", "_t"] if alpha_col is not None else []))
+            strokes = batch.column(col)
+            lengths = np.asarray(pc.list_value_length(strokes).fill_null(0), dtype=np.int64)
+            ends = np.cumsum(lengths)
+            points = strokes.flatten()
+            x, y = points.field("x"), points.field("y")
+            missing = np.concatenate([[0], np.cumsum(np.asarray(x.is_null()) | np.asarray(y.is_null()))])
+            whole = missing[ends] == missing[ends - lengths]
+            alphas = np.asarray(batch.column("_a")) if alpha_col else np.full(len(batch), a)
+            taus = np.asarray(batch.column("_t")) if alpha_col else np.full(len(batch), float(tau))
+            smoothed, keep = scan_strokes((ends - lengths)[whole], lengths[whole], np.stack([_units(x), _units(y)]),
+                                          alphas[whole], den, taus[whole], None if smooth_only else metric)
+            at = np.flatnonzero(keep)
+            offsets = np.searchsorted(at, np.concatenate([[0], ends])).astype(np.int32)
+            kept = pa.StructArray.from_arrays([points.field("pos").take(pa.array(at)), _decimals(smoothed[0, at]),
+                                               _decimals(smoothed[1, at])], names=["pos", "x", "y"])
+            known = whole & np.asarray(strokes.is_valid())
+            yield batch.append_column(out, pa.ListArray.from_arrays(pa.array(offsets), kept, mask=pa.array(~known)))
+
+    return given.mapInArrow(kernel, schema).drop("_a", "_t")

@@ -2,13 +2,15 @@
 
 The natural formulation -- a window over each device's log in time order -- puts
 a whole device in one task, and one shared kiosk can hold a tenth of all rows.
-Every running quantity needed here (ups seen so far, the latest down, the
-latest point) is a *prefix sum or prefix max*, which decomposes over chunks:
+Instead each device's log is cut into time chunks ``(device, bucket)`` and read once:
 
-1. cut each device's log into time chunks ``(device, bucket)``;
-2. aggregate each chunk to one summary row (a tiny table);
-3. take the exclusive running sum/max of the summaries per device;
-4. join the summary back and finish the scan with a window over the chunk.
+1. within its chunk, an event knows how many ups came before it and whether the
+   last down or up left the pen down; only moves before the first of these depend
+   on earlier chunks;
+2. each chunk is packed into pieces, the points between two ups, and stored;
+3. a chunk sums up to its number of ups and the pen's state at its end.  These
+   summaries combine over a device's earlier chunks, one small row for each chunk;
+4. pieces of the same stroke, mostly one, are put together.
 
 A chunk is bounded by how many events one device can physically produce in
 one bucket width, so no task grows with the device's total history.
@@ -21,9 +23,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from inkframe.session import store
+
 # Width of a time chunk of one device's log, in microseconds (one hour).
 DEFAULT_BUCKET_US = 3_600_000_000
-POINT_KINDS = ("down", "move")
 EVENT_KINDS = ("down", "move", "up")
 
 
@@ -84,61 +87,56 @@ def bucket_column(ts: Column, width_us: int = DEFAULT_BUCKET_US) -> Column:
     return F.floor(F.unix_micros(ts) / F.lit(width_us)).cast("long")
 
 
-def mark_points(events: DataFrame, width_us: int = DEFAULT_BUCKET_US) -> DataFrame:
-    """Deduplicated down/move/up events with their stroke bookkeeping.
+def stroke_pieces(events: DataFrame, width_us: int = DEFAULT_BUCKET_US, extra: tuple[str, ...] = ()) -> DataFrame:
+    """The points between two ups of each time chunk, one row each, counted from 0 by ``piece``.
 
-    Adds ``g`` (ups strictly before the event: the stroke group), ``is_point``
-    (a down, or a move while the pen is down), ``cum_pts`` (points up to and
-    including the event), ``prev_pt`` (the latest earlier point as
-    ``struct(ts, seq, x, y, g)``) and ``total_ups`` of the device.
+    ``sure`` holds the downs and the moves after them, ``unsure`` the moves before the
+    chunk's first down or up, which count only if the pen was down before.  ``closed``
+    says whether an up ended the piece, and ``pen`` whether it left the pen down, null
+    when the piece doesn't tell.  Points are ``struct(ts, seq, x, y, *extra)`` in order.
+    Copies of an event count once; all events of a chunk meet in one shuffle.
     """
-    ev = (dedupe_events(events.where(F.col("kind").isin(*EVENT_KINDS))
-                        .select("device_id", "seq", "ts", "kind", "x", "y"))
-          .drop("copies").withColumn("bucket", bucket_column(F.col("ts"), width_us)))
-    key = F.struct("ts", "seq")
-    order = [F.col("ts"), F.col("seq")]
+    in_order = Window.partitionBy("device_id", "bucket").orderBy("ts", "seq")
     is_up = F.col("kind") == "up"
-    first = chunked_running(ev, ["device_id"], "bucket", order, [
-        Running("g", is_up.cast("long"), "sum", inclusive=False),
-        Running("last_down", F.when(F.col("kind") == "down", key), "max", inclusive=True),
-        Running("prev_up", F.when(is_up, key), "max", inclusive=False),
-    ])
-    is_point = (F.col("kind").isin(*POINT_KINDS) & F.col("last_down").isNotNull()
-                & (F.col("prev_up").isNull() | (F.col("last_down") > F.col("prev_up"))))
-    flagged = first.withColumn("is_point", is_point).drop("last_down", "prev_up")
-    pt = F.struct("ts", "seq", "x", "y", "g")
-    second = chunked_running(flagged, ["device_id"], "bucket", order, [
-        Running("cum_pts", F.col("is_point").cast("long"), "sum", inclusive=True),
-        Running("prev_pt", F.when(F.col("is_point"), pt), "max", inclusive=False),
-    ])
-    totals = ev.groupBy("device_id").agg(F.count_if(is_up).alias("total_ups"))
-    return second.join(totals, "device_id")
-
-
-def stroke_groups(marked: DataFrame) -> DataFrame:
-    """One row per (device, group) holding points: its first/last point and size.
-
-    ``closed`` is true when an up ended the group (the group's number is below
-    the device's up count); only closed groups are emitted strokes.
+    turn = F.when(is_up | (F.col("kind") == "down"), F.col("kind"))
+    point = F.struct("ts", "seq", "x", "y", *extra)
+    fresh = (events.where(F.col("kind").isin(*EVENT_KINDS)).select("device_id", "seq", "ts", "kind", "x", "y", *extra)
+             .withColumn("bucket", bucket_column(F.col("ts"), width_us))
+             .withColumn("copy", F.lag("seq").over(in_order).eqNullSafe(F.col("seq"))).where(~F.col("copy")))
+    placed = fresh.select(
+        "device_id", "bucket", is_up.alias("up"), point.alias("point"), F.last(turn, ignorenulls=True).over(in_order).alias("turn"),
+        F.coalesce(F.sum(is_up.cast("int")).over(in_order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("piece"))
+    return placed.groupBy("device_id", "bucket", "piece").agg(
+        F.sort_array(F.collect_list(F.when(F.col("turn") == "down", F.col("point")))).alias("sure"),
+        F.sort_array(F.collect_list(F.when(F.col("turn").isNull(), F.col("point")))).alias("unsure"),
+        F.max("up").alias("closed")
+    ).withColumn("pen", F.when(F.col("closed"), False).when(F.size("sure") > 0, True).when(F.col("piece") > 0, False))
+
+
+def cut_strokes(events: DataFrame, width_us: int = DEFAULT_BUCKET_US, extra: tuple[str, ...] = ()) -> DataFrame:
+    """One row per up of each device, and one for what follows its last up: ``(device_id, g, closed, pts)``.
+
+    ``g`` counts the ups before; ``closed`` is false without an up at the end, and only
+    closed rows with points are strokes.  ``pts`` are the points in drawing order, none
+    for an up that closes nothing.
     """
-    pts = marked.where(F.col("is_point"))
-    return pts.groupBy("device_id", "g").agg(
-        F.min(F.struct("ts", "seq")).alias("first"),
-        F.max(F.struct("ts", "seq")).alias("last"),
-        F.count(F.lit(1)).alias("n_points"),
-        F.min("cum_pts").alias("c0"),
-        F.first("total_ups").alias("total_ups"),
-        F.sum(F.when(F.col("prev_pt.g") == F.col("g"), F.sqrt(
-            F.pow(F.col("x") - F.col("prev_pt.x"), 2) + F.pow(F.col("y") - F.col("prev_pt.y"), 2))))
-        .alias("path_px"),
-    ).withColumn("closed", F.col("g") < F.col("total_ups"))
-
-
-def segment_points(marked: DataFrame, groups: DataFrame) -> DataFrame:
-    """Long form of the closed strokes: ``(device_id, start_seq, pos, ts, x, y)``."""
-    closed = groups.where(F.col("closed")).select(
-        "device_id", "g", F.col("first.seq").alias("start_seq"), "c0")
-    pts = marked.where(F.col("is_point")).select("device_id", "g", "ts", "seq", "x", "y", "cum_pts")
-    return pts.join(closed, ["device_id", "g"]).select(
-        "device_id", "start_seq", (F.col("cum_pts") - F.col("c0") + 1).cast("int").alias("pos"),
-        "ts", "x", "y")
+    pieces = store(stroke_pieces(events, width_us, extra), "stroke-pieces")
+    earlier = Window.partitionBy("device_id").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    chunks = pieces.groupBy("device_id", "bucket").agg(
+        F.count_if("closed").alias("ups"), F.max(F.struct("piece", "pen")).alias("last")).select(
+        "device_id", "bucket", F.coalesce(F.sum("ups").over(earlier), F.lit(0)).alias("ups_before"),
+        F.coalesce(F.last("last.pen", ignorenulls=True).over(earlier), F.lit(False)).alias("pen_down"))
+    pts = F.when(F.col("pen_down") & (F.size("unsure") > 0), F.concat("unsure", "sure")).otherwise(F.col("sure"))
+    return pieces.join(chunks, ["device_id", "bucket"]).groupBy("device_id", (F.col("ups_before") + F.col("piece")).alias("g")).agg(
+        F.max("closed").alias("closed"), F.sort_array(F.collect_list(F.struct("bucket", pts.alias("pts")))).alias("parts")) \
+        .select("device_id", "g", "closed", F.flatten("parts.pts").alias("pts"))
+
+
+def neighbours(pts: Column, combine) -> Column:
+    """``combine(point, next point)`` for each pair of points in a row."""
+    pairs = F.greatest(F.size(pts) - 1, F.lit(0))
+    return F.zip_with(F.slice(pts, 1, pairs), F.slice(pts, 2, pairs), combine)
+
+
+def distance(a: Column, b: Column) -> Column:
+    return F.sqrt(F.pow(b["x"] - a["x"], 2) + F.pow(b["y"] - a["y"], 2))

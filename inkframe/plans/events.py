@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from inkframe.functions.geometry import COORD_TYPE, quantize_xy
 from inkframe.operators import segmentation as S
+from inkframe.operators.features import classify, feature_table
 from inkframe.plans import recognition as R
-from inkframe.session import materialize, scratch_path
+from inkframe.session import scratch_path
 from inkframe.sources.tables import read_table
 
 HOUR_S = 3600
@@ -45,20 +46,15 @@ def quantize_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.join(dev, "device_id").select("device_id", "seq", "kind", qx.alias("qx"), qy.alias("qy"))
 
 
-def marked_events(events: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The marked log and its stroke groups.
-
-    The marked log feeds several consumers, so it is checkpointed once to the
-    shared checkpoint folder: the chunked scans run once, and a lost executor
-    re-reads the checkpoint instead of recomputing the log's lineage.
-    """
-    marked = materialize(S.mark_points(events))
-    return marked, S.stroke_groups(marked)
+def completed(events: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Packed strokes that an up closed: ``(device_id, start_seq, pts)``, points in drawing order."""
+    return S.cut_strokes(events, extra=extra).where(F.col("closed") & (F.size("pts") > 0)).select(
+        "device_id", F.col("pts")[0].seq.alias("start_seq"), "pts")
 
 
 def segment_events(events: DataFrame) -> DataFrame:
-    marked, groups = marked_events(events)
-    return S.segment_points(marked, groups)
+    return completed(events).select("device_id", "start_seq", F.posexplode("pts").alias("pos", "p")).select(
+        "device_id", "start_seq", (F.col("pos") + 1).alias("pos"), "p.ts", "p.x", "p.y")
 
 
 def segment_strokes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,25 +64,22 @@ def segment_strokes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def closed_strokes(events: DataFrame) -> DataFrame:
     """One row per completed stroke with its first/last point times and size."""
-    _, groups = marked_events(events)
-    return groups.where(F.col("closed")).select(
-        "device_id", F.col("first.seq").alias("start_seq"), F.col("first.ts").alias("first_ts"),
-        F.col("last.ts").alias("last_ts"), "n_points", "path_px")
+    return completed(events).select(
+        "device_id", "start_seq", F.col("pts")[0].ts.alias("first_ts"),
+        F.element_at("pts", -1).ts.alias("last_ts"), F.size("pts").cast("long").alias("n_points"))
 
 
 def capture_events(events: DataFrame, devices: DataFrame) -> DataFrame:
     """Quantized point arrays of completed strokes, as the capture app emits them."""
-    pts = segment_events(events)
     dev = devices.where(F.col("client_width").isNotNull()).select("device_id", "client_width")
-    qx, qy = quantize_xy(F.col("x"), F.col("y"), F.col("client_width"))
-    q = pts.join(dev, "device_id").select("device_id", "start_seq", "pos", "ts",
-                                         qx.alias("qx"), qy.alias("qy"))
-    packed = q.groupBy("device_id", "start_seq").agg(
-        F.array_sort(F.collect_list(F.struct("pos", "ts", "qx", "qy"))).alias("_p"))
-    return packed.select(
-        "device_id", "start_seq", F.element_at("_p", 1)["ts"].alias("started_at"),
-        F.size("_p").cast("int").alias("n_points"),
-        F.transform("_p", lambda p: F.struct(p["qx"].alias("x"), p["qy"].alias("y"))).alias("points"))
+
+    def quantized(p: Column) -> Column:
+        qx, qy = quantize_xy(p["x"], p["y"], F.col("client_width"))
+        return F.struct(qx.alias("x"), qy.alias("y"))
+
+    return completed(events).join(dev, "device_id").select(
+        "device_id", "start_seq", F.col("pts")[0].ts.alias("started_at"),
+        F.size("pts").alias("n_points"), F.transform("pts", quantized).alias("points"))
 
 
 def capture_strokes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -99,16 +92,12 @@ def capture_strokes(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return spark.read.schema(schema).option("timestampFormat", TS_FORMAT).json(out)
 
 
-def stroke_key() -> Column:
-    return F.struct("device_id", "start_seq")
-
-
-def captured_as_points(captured: DataFrame) -> DataFrame:
-    """Captured strokes as packed recognition input keyed by ``(device_id, start_seq)``."""
+def captured_as_points(captured: DataFrame, *key: str) -> DataFrame:
+    """Captured strokes as packed recognition input keyed by a struct, ``(device_id, start_seq)`` by default."""
     pts = F.transform("points", lambda p, i: F.struct(
         (i + 1).cast("int").alias("pos"), p["x"].cast(COORD_TYPE).alias("x"),
         p["y"].cast(COORD_TYPE).alias("y")))
-    return captured.select(stroke_key().alias("_sk"), pts.alias("pts"))
+    return captured.select(F.struct(*(key or ("device_id", "start_seq"))).alias("_sk"), pts.alias("pts"))
 
 
 def recognize_captured(captured: DataFrame, rules: DataFrame) -> DataFrame:
@@ -122,23 +111,44 @@ def recognize_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return recognize_captured(captured, R.rules_table(spark, data_dir))
 
 
+UNREAD = "\N{REPLACEMENT CHARACTER}"
+
+
+def transcripts(captured: DataFrame, rules: DataFrame) -> DataFrame:
+    """What captured strokes say, by device and UTC day of their start: ``(device_id, day, text, strokes, unread)``.
+
+    Each stroke is read as the one character that its direction prefix and features fit best;
+    one that fits none, or lacks a coordinate, stands as U+FFFD.
+    """
+    unclear = F.exists("points", lambda p: p["x"].isNull() | p["y"].isNull())
+    packed = captured_as_points(captured.select("device_id", "start_seq", "started_at", "points", unclear.alias("unclear")),
+                                "device_id", "start_seq", "started_at", "unclear")
+    read = classify(feature_table(R.analyze(packed), key="_sk"), rules, key="_sk")
+    char = F.when(~F.col("_sk.unclear"), F.col("char"))
+    day = F.date_from_unix_date(F.floor(F.unix_micros("_sk.started_at") / F.lit(86_400_000_000)).cast("int"))
+    return read.groupBy("_sk.device_id", day.alias("day")).agg(
+        F.sort_array(F.collect_list(F.struct("_sk.started_at", "_sk.start_seq", F.coalesce(char, F.lit(UNREAD)).alias("char"))))
+        .alias("chars"), F.count(F.lit(1)).alias("strokes"), F.count_if(char.isNull()).alias("unread")) \
+        .select("device_id", "day", F.array_join("chars.char", "").alias("text"), "strokes", "unread")
+
+
+def daily_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pointer log as text: what was written on each device each day."""
+    captured = capture_events(pen_events(spark, data_dir), read_table(spark, data_dir, "devices"))
+    return transcripts(captured, read_table(spark, data_dir, "char_rules"))
+
+
 def open_strokes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per device, the points collected after its last up that no up closed."""
-    _, groups = marked_events(pen_events(spark, data_dir))
-    return groups.where(~F.col("closed")).select(
-        "device_id", F.col("first.seq").alias("start_seq"), "n_points",
-        F.col("last.ts").alias("last_ts"))
+    return S.cut_strokes(pen_events(spark, data_dir)).where(~F.col("closed") & (F.size("pts") > 0)).select(
+        "device_id", F.col("pts")[0].seq.alias("start_seq"), F.size("pts").cast("long").alias("n_points"),
+        F.element_at("pts", -1).ts.alias("last_ts"))
 
 
 def stray_ups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per device: its ups, and those that closed no collected point."""
-    marked, groups = marked_events(pen_events(spark, data_dir))
-    ups = marked.where(F.col("kind") == "up").groupBy("device_id").agg(
-        F.count(F.lit(1)).alias("ups"))
-    closing = groups.where(F.col("closed")).groupBy("device_id").agg(
-        F.count(F.lit(1)).alias("_closing"))
-    return ups.join(closing, "device_id", "left").select(
-        "device_id", "ups", (F.col("ups") - F.coalesce("_closing", F.lit(0))).alias("stray"))
+    return S.cut_strokes(pen_events(spark, data_dir)).where("closed").groupBy("device_id").agg(
+        F.count(F.lit(1)).alias("ups"), F.count_if(F.size("pts") == 0).alias("stray"))
 
 
 def _seconds(a: Column, b: Column) -> Column:
@@ -156,12 +166,30 @@ def device_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stroke_timing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Duration, ink length and mean sampling interval of each completed stroke."""
-    st = closed_strokes(pen_events(spark, data_dir))
-    duration = _seconds(F.col("last_ts"), F.col("first_ts")) * 1000.0
-    return st.select("device_id", "start_seq", "n_points", duration.alias("duration_ms"),
-                     F.coalesce("path_px", F.lit(0.0)).alias("path_px"),
-                     F.when(F.col("n_points") > 1, duration / (F.col("n_points") - 1))
-                     .alias("mean_interval_ms"))
+    st = completed(pen_events(spark, data_dir))
+    duration = _seconds(F.element_at("pts", -1).ts, F.col("pts")[0].ts) * 1000.0
+    # A pair with a missing coordinate adds no length.
+    lengths = S.neighbours(F.col("pts"), lambda a, b: F.coalesce(S.distance(a, b), F.lit(0.0)))
+    return st.select("device_id", "start_seq", F.size("pts").cast("long").alias("n_points"), duration.alias("duration_ms"),
+                     F.aggregate(lengths, F.lit(0.0), lambda total, length: total + length).alias("path_px"),
+                     F.when(F.size("pts") > 1, duration / (F.size("pts") - 1)).alias("mean_interval_ms"))
+
+
+def stroke_speed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Speeds between the points of each completed stroke, in pixels per second, with their median and maximum.
+
+    Tells pen, touch and mouse input apart.  A pair of points with a missing coordinate or
+    equal times has no speed; a stroke without any has an empty list and null for the rest.
+    """
+    speed = S.neighbours(F.col("pts"), lambda a, b: S.distance(a, b) / F.nullif(_seconds(b["ts"], a["ts"]), F.lit(0.0)))
+    profile = completed(pen_events(spark, data_dir), extra=("pointer",)).select(
+        "device_id", "start_seq", F.col("pts")[0].pointer.alias("pointer"), F.array_compact(speed).alias("speeds"))
+    ranked = profile.withColumn("_ranked", F.sort_array("speeds"))
+    upper = F.floor(F.size("speeds") / 2).cast("int")
+    lower = F.floor((F.size("speeds") - 1) / 2).cast("int")
+    return ranked.select("device_id", "start_seq", "pointer", "speeds",
+                         ((F.get("_ranked", lower) + F.get("_ranked", upper)) / 2).alias("median_speed"),
+                         F.array_max("speeds").alias("max_speed"))
 
 
 def sessions_of(strokes: DataFrame, gap_s: int = SESSION_GAP_S,
@@ -192,10 +220,15 @@ def device_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
         "device_id", "session_start", "session_end", "strokes", "points")
 
 
+def delay_seconds() -> Column:
+    """How long after it happened an event arrived."""
+    return _seconds(F.col("received_at"), F.col("ts"))
+
+
 def late_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per device: distinct events, those received over an hour late, largest delay."""
     ev = S.dedupe_events(pen_events(spark, data_dir).select("device_id", "seq", "ts", "received_at"))
-    delay = _seconds(F.col("received_at"), F.col("ts"))
+    delay = delay_seconds()
     return ev.groupBy("device_id").agg(
         F.count(F.lit(1)).alias("events"), F.count_if(delay > HOUR_S).alias("late"),
         F.max(delay).alias("max_delay_s"))

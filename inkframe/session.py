@@ -69,6 +69,17 @@ def materialize(df):
     return df.checkpoint()
 
 
+def store(df, name: str):
+    """Write ``df`` as Parquet below the shared checkpoint folder and read it back.
+
+    Unlike a checkpoint, readers take only the columns they need, and joins are planned
+    by the table's size.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder path under the shared checkpoint folder, unique per call."""
     root = checkpoint_root(spark).rstrip("/")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from inkframe.functions.geometry import grid_cell, label_from_path, quantize_xy, register_sql
 from inkframe.operators import directions as D
-from inkframe.operators import segmentation as S
+from inkframe.plans import events as E
 from inkframe.operators.points import check_strokes, pack_points, unpack, validation_report
 from inkframe.operators.rules import default_rules, match_prefix, normalize_rules
 from inkframe.operators.scans import smoothed_array, thinned_array
@@ -182,8 +182,7 @@ def events(spark, kinds, device=7):
 
 def test_segmentation_state_machine(spark):
     ev = events(spark, ["move", "down", "move", "down", "move", "up", "up", "down"])
-    marked = S.mark_points(ev)
-    pts = S.segment_points(marked, S.stroke_groups(marked)).orderBy("pos").collect()
+    pts = E.segment_events(ev).orderBy("pos").collect()
     assert [(r.start_seq, r.pos) for r in pts] == [(2, 1), (2, 2), (2, 3), (2, 4)]
 
 
@@ -193,8 +192,7 @@ def test_segmentation_across_time_chunks_and_copies(spark):
     kinds = ["down"] + ["move"] * 6 + ["up"]
     rows = [(9, i + 1, base + dt.timedelta(minutes=25 * i), k, 1.0, 2.0) for i, k in enumerate(kinds)]
     ev = spark.createDataFrame(rows + rows[2:4], EV)   # two re-delivered copies
-    marked = S.mark_points(ev)
-    pts = S.segment_points(marked, S.stroke_groups(marked)).collect()
+    pts = E.segment_events(ev).collect()
     assert sorted(r.pos for r in pts) == list(range(1, 8))
     assert {r.start_seq for r in pts} == {1}
 

@@ -29,16 +29,16 @@ def test_point_scan_reads_only_needed_columns(spark, sf001):
 
 
 def test_segmentation_windows_are_chunked(spark, sf001):
-    marked = S.mark_points(E.pen_events(spark, sf001))
-    text = marked._jdf.queryExecution().executedPlan().toString()
+    text = plan_text(S.stroke_pieces(E.pen_events(spark, sf001)))
     specs = re.findall(r"windowspecdefinition\(([^)]*)", text)
-    assert specs
-    over_events = [s for s in specs if "ts#" in s]
-    over_summaries = [s for s in specs if "ts#" not in s]
-    # event rows are only ever ordered inside a (device, bucket) chunk
-    assert over_events and all(re.match(r"device_id#\d+L, bucket#\d+L, ts#", s) for s in over_events)
-    # per-device windows run over chunk summaries, ordered by bucket
-    assert over_summaries and all(re.match(r"device_id#\d+L, bucket#\d+L ASC", s) for s in over_summaries)
+    # event rows are only ever ordered inside a (device, bucket) chunk, and shuffled once to get there
+    assert specs and all(re.match(r"device_id#\d+L, bucket#\d+L, ts#", s) for s in specs)
+    assert re.findall(r"Exchange (\w+)\(([^)]*)", text.split("Initial Plan")[-1]) and text.count("Exchange hashpartitioning") == 1
+    # per-device windows run over chunk summaries, ordered by bucket, and nothing is joined on the device alone
+    whole = plan_text(S.cut_strokes(E.pen_events(spark, sf001)))
+    specs = re.findall(r"windowspecdefinition\(([^)]*)", whole)
+    assert specs and all(re.match(r"device_id#\d+L, bucket#\d+L ASC", s) for s in specs)
+    assert "kind" not in whole and not re.search(r"Join \[device_id#\d+L\], ", whole)
 
 
 def test_no_python_row_udfs(spark, sf001):

@@ -79,9 +79,9 @@ def register_sql(spark: SparkSession) -> None:
 
 
 def quantize(v: Column, canvas_width: Column, levels: int = 200) -> Column:
-    """Map a whole-pixel value onto ``levels`` steps over the canvas width."""
+    """Map a whole-pixel value onto ``levels`` steps over the canvas width; null stays null."""
     scaled = F.floor(v.cast("double") * F.lit(float(levels)) / canvas_width.cast("double"))
-    return F.least(F.greatest(scaled, F.lit(0)), F.lit(levels - 1)).cast("int")
+    return F.when(v.isNotNull(), F.least(F.greatest(scaled, F.lit(0)), F.lit(levels - 1)).cast("int"))
 
 
 def quantize_xy(x: Column, y: Column, client_width: Column, levels: int = 200,
@@ -91,6 +91,9 @@ def quantize_xy(x: Column, y: Column, client_width: Column, levels: int = 200,
     The canvas is ``min(client_width, max_width)`` wide and ``aspect`` of that
     high; both axes are scaled by the width so shapes keep their proportions.
     Pixels are truncated toward zero first, off-canvas points clamp to the edge.
+    All steps are in double, as the browser takes them: a point that lies exactly on
+    the border of two steps can fall below it, such as y 206 on a canvas 412 wide,
+    where 288.4 - 206 is a little less than 82.4 and gives 39, not 40.
     """
     width = F.least(client_width.cast("double"), F.lit(float(max_width)))
     height = width * F.lit(aspect)

@@ -17,11 +17,14 @@ from inkframe.operators.features import classify, feature_table
 from inkframe.operators.points import check_strokes, keep_rows
 from inkframe.operators.rules import match_prefix, normalize_rules, normalized_prefix, rule_matches
 from inkframe.operators.scans import DEFAULT_ALPHA, DEFAULT_TAU, thin_with_arrow
+from inkframe.operators.segmentation import Running, chunked_running
 from inkframe.plans import recognition as R
 from inkframe.session import materialize
 from inkframe.sources.tables import read_table
 
 KEY = "stroke_id"
+# Labelled strokes captured before are for learning, later ones for testing.
+SPLIT = "2026-03-01 00:00:00+00:00"
 
 
 def clean_label(label: Column) -> Column:
@@ -417,30 +420,39 @@ def induce_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return induce_from(materialize(training_sequences(spark, data_dir)))
 
 
-RANGE_FEATURES = ("n_dirs", "n_corners", "aspect", "_end_col", "_end_row")
+RANGE_FEATURES = {"dirs": "n_dirs", "corners": "n_corners", "aspect": "aspect", "end_col": "_end_col", "end_row": "_end_row"}
+
+
+def value_ranks(values: DataFrame, group: list[str]) -> DataFrame:
+    """Each distinct ``value`` of a group, with how many of the group's values are at most that, and how many it has.
+
+    Values are counted first.  The running count is taken within buckets of close values,
+    so that a group with any number of values is spread over many tasks.
+    """
+    close = F.when(F.col("value") > 0, F.floor(F.log2("value") * 64)).otherwise(F.lit(-(1 << 20)))
+    counts = values.where("value is not null").groupBy(*group, "value").agg(F.count(F.lit(1)).alias("n")) \
+        .withColumn("bucket", close)
+    totals = counts.groupBy(*group).agg(F.sum("n").alias("total"))
+    return chunked_running(counts, group, "bucket", [F.col("value")], [Running("at_most", F.col("n"), "sum", inclusive=True)]) \
+        .join(totals, group)
 
 
 def ranges_from(feats: DataFrame, min_strokes: int = 5) -> DataFrame:
     """5th/95th nearest-rank percentiles of the rule features, per label."""
-    f = feats.withColumn("_end_col", F.floor(F.col("end_cell") / 4).cast("int")) \
-             .withColumn("_end_row", (F.col("end_cell") % 4).cast("int"))
-
-    def pct(col: str, p: float) -> Column:
-        return F.expr(f"percentile_disc({p}) WITHIN GROUP (ORDER BY {col})")
-
-    aggs = [F.count(F.lit(1)).alias("strokes")]
-    names = {"n_dirs": "dirs", "n_corners": "corners", "aspect": "aspect",
-             "_end_col": "end_col", "_end_row": "end_row"}
-    for col, short in names.items():
-        aggs += [pct(col, 0.05).alias(f"min_{short}"), pct(col, 0.95).alias(f"max_{short}")]
-    out = f.groupBy("label").agg(*aggs).where(F.col("strokes") >= min_strokes)
-    ints = ["min_dirs", "max_dirs", "min_corners", "max_corners", "min_end_col", "max_end_col",
-            "min_end_row", "max_end_row"]
-    return out.select("label", "strokes",
-                      *[F.col(c).cast("int").alias(c) for c in ints[:4]],
-                      F.col("min_aspect").cast("double").alias("min_aspect"),
-                      F.col("max_aspect").cast("double").alias("max_aspect"),
-                      *[F.col(c).cast("int").alias(c) for c in ints[4:]])
+    f = feats.withColumn("_end_col", F.floor(F.col("end_cell") / 4)).withColumn("_end_row", F.col("end_cell") % 4)
+    values = F.array(*[F.struct(F.lit(name).alias("feature"), F.col(col).cast("double").alias("value"))
+                       for name, col in RANGE_FEATURES.items()])
+    ranks = value_ranks(f.select("label", F.inline(values)), ["label", "feature"])
+
+    def percentile(name: str, percent: int) -> Column:
+        reached = (F.col("feature") == name) & (F.col("at_most") * 100 >= F.col("total") * percent)
+        return F.min(F.when(reached, F.col("value"))).cast("double" if name == "aspect" else "int")
+
+    bounds = ranks.groupBy("label").agg(*[percentile(name, p).alias(f"{side}_{name}") for name in RANGE_FEATURES
+                                          for side, p in (("min", 5), ("max", 95))])
+    strokes = f.groupBy("label").agg(F.count(F.lit(1)).alias("strokes")).where(F.col("strokes") >= min_strokes)
+    return strokes.join(bounds, "label", "left").select(
+        "label", "strokes", *[f"{side}_{name}" for name in RANGE_FEATURES for side in ("min", "max")])
 
 
 def labelled_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -450,11 +462,11 @@ def labelled_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def learn_char_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-label feature ranges usable as classification bounds."""
-    return ranges_from(labelled_features(spark, data_dir))
+    return ranges_from(materialize(labelled_features(spark, data_dir)))
 
 
 def holdout_classify(spark: SparkSession, data_dir: str,
-                     split: str = "2026-03-01 00:00:00+00:00") -> DataFrame:
+                     split: str = SPLIT) -> DataFrame:
     """Learn rules and ranges on earlier strokes, classify later ones."""
     feats = labelled_features(spark, data_dir)
     when = read_table(spark, data_dir, "strokes").select(KEY, "captured_at")

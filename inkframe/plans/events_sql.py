@@ -109,8 +109,10 @@ FROM stroke_files"""
 CAPTURED_POINTS = """
 captured AS (
     SELECT n.device_id, n.start_seq, n.pos, n.ts,
-           CAST(least(greatest(floor(trunc(n.x) * 200.0 / w.w), 0), 199) AS INTEGER) AS qx,
-           CAST(least(greatest(floor((w.w * 0.7 - trunc(n.y)) * 200.0 / w.w), 0), 199) AS INTEGER) AS qy
+           CASE WHEN n.x IS NOT NULL THEN
+               CAST(least(greatest(floor(trunc(n.x) * 200.0 / w.w), 0), 199) AS INTEGER) END AS qx,
+           CASE WHEN n.y IS NOT NULL THEN
+               CAST(least(greatest(floor((w.w * 0.7 - trunc(n.y)) * 200.0 / w.w), 0), 199) AS INTEGER) END AS qy
     FROM numbered n
     JOIN (SELECT device_id, least(CAST(client_width AS DOUBLE), 500.0) AS w FROM devices
           WHERE client_width IS NOT NULL) w USING (device_id)

@@ -1,9 +1,13 @@
 """Estimates, samples and learned rules against exact computations."""
 
 import math
+import random
 from collections import Counter, defaultdict
 
+import pytest
+from pyspark.ml import PipelineModel
 
+from inkframe.plans import classifier as C
 from inkframe.plans import evaluation as V
 from inkframe.plans import events as E
 from inkframe.plans import recognition as R
@@ -102,6 +106,43 @@ def test_char_ranges_are_nearest_rank(spark, sf001):
         vals = sorted(f.n_dirs for f in by[label])
         assert r.min_dirs == vals[math.ceil(0.05 * len(vals)) - 1]
         assert r.max_dirs == vals[math.ceil(0.95 * len(vals)) - 1]
+        vals = sorted(f.aspect for f in by[label] if f.aspect is not None)
+        assert r.min_aspect == (vals[math.ceil(0.05 * len(vals)) - 1] if vals else None)
+        assert r.max_aspect == (vals[math.ceil(0.95 * len(vals)) - 1] if vals else None)
+
+
+def test_value_ranks_equal_sorting(spark):
+    rng = random.Random(8)
+    rows = [(rng.choice("ab"), rng.choice([None, -2.0, 0.0, rng.random(), rng.randrange(9) / 4, 1e9])) for _ in range(2000)]
+    got = {(r.label, r.value): (r.at_most, r.total)
+           for r in V.value_ranks(spark.createDataFrame(rows, "label string, value double"), ["label"]).collect()}
+    by = {label: [v for k, v in rows if k == label and v is not None] for label in "ab"}
+    assert got == {(label, v): (sum(w <= v for w in values), len(values)) for label, values in by.items() for v in values}
+
+
+def test_classifier_reads_later_strokes(spark, data_root, tmp_path):
+    folder = f"{data_root}/sf0.1"
+    rows = C.train_char_classifier(spark, folder, str(tmp_path)).collect()
+    feats = V.labelled_features(spark, folder).select("stroke_id", "label")
+    dated = spark.read.parquet(f"{folder}/strokes.parquet").select("stroke_id", "captured_at").where("captured_at is not null")
+    test = {r.stroke_id: r.label for r in feats.join(dated, "stroke_id").where("captured_at >= '2026-03-01'").collect()}
+    assert {r.stroke_id: r.label for r in rows} == test
+    chars = {r.stroke_id: r.char for r in R.classify_strokes(spark, folder).collect()}
+    assert all(r.rule_char == chars[r.stroke_id] for r in rows)
+    right = sum(r.predicted == r.label for r in rows) / len(rows)
+    report = spark.read.json(f"{tmp_path}/accuracy").first()
+    assert right >= 0.75 and right > report.rules and report.classifier == pytest.approx(right)
+    # The stored classifier gives the same answers, whatever else it reads along.
+    some = C.with_shape(R.analyze(R.valid_strokes(spark, folder).where("stroke_id % 3 = 0")))
+    again = {r.stroke_id: r.predicted for r in C.predict(some, PipelineModel.load(f"{tmp_path}/model")).collect()}
+    assert all(again[r.stroke_id] == r.predicted for r in rows if r.stroke_id in again)
+
+
+def test_classifier_without_training_strokes(spark):
+    one = spark.createDataFrame([(1, "a", [(1, 0.0, 0.0)])], "stroke_id long, label string, kept array<struct<pos:int,x:double,y:double>>")
+    assert C.train(C.with_shape(one).limit(0)) is None
+    assert C.predict(C.with_shape(one), None).first().predicted is None
+    assert C.predict(C.with_shape(one), C.train(C.with_shape(one))).first().predicted == "a"
 
 
 def test_parameter_sweep_row_equals_direct_evaluation(spark, sf001):

@@ -112,7 +112,7 @@ def score_documents(checked: DataFrame, rules: DataFrame, alpha=DEFAULT_ALPHA,
 
 def score_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label from the file name against the sorted candidate list, per document."""
-    return score_documents(checked_documents(spark, data_dir), default_rules(spark))
+    return score_documents(materialize(checked_documents(spark, data_dir)), default_rules(spark))
 
 
 def score_summary(scored: DataFrame) -> DataFrame:
@@ -126,7 +126,7 @@ def reject_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     strokes = (check_strokes(read_table(spark, data_dir, "stroke_points")
                              .select("stroke_id", "pos", "x", "y"))
                .select(F.lit("stroke_points").alias("source"), "reason"))
-    docs = checked_documents(spark, data_dir).select(F.lit("stroke_files").alias("source"), "reason")
+    docs = materialize(checked_documents(spark, data_dir).select("reason")).select(F.lit("stroke_files").alias("source"), "reason")
     both = strokes.unionByName(docs)
     per = both.groupBy("source").agg(F.count(F.lit(1)).alias("_all"))
     counts = both.where(F.col("reason").isNotNull()).groupBy("source", "reason").agg(
@@ -137,7 +137,7 @@ def reject_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of accepted documents holding the same ink under different paths."""
-    checked = checked_documents(spark, data_dir).where(F.col("reason").isNull())
+    checked = materialize(checked_documents(spark, data_dir)).where(F.col("reason").isNull())
     ink = F.transform("pts", lambda p: F.struct(p["x"].alias("x"), p["y"].alias("y")))
     keyed = checked.select(PATH, "label", ink.alias("_ink"))
     groups = keyed.groupBy("_ink").agg(

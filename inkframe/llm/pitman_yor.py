@@ -28,7 +28,7 @@ from inkframe.llm.words import pieces, text_bytes, word_hashes
 
 END = np.uint64(0x5DEECE66D)  # the end of a text counts as a word, and as the context of the first word
 FREQUENT = 400_000  # words known in every task, 32 bytes each
-BUCKET_WORDS = 5_000_000
+BUCKET_WORDS = 2_000_000
 CHUNK_BYTES, CHUNK_TEXTS = 16_000_000, 200_000
 STRENGTH = 1.0
 ROUNDS, SWEEPS, SAMPLES = 2, 3, 4

@@ -22,6 +22,7 @@ from inkframe.session import scratch_path
 
 
 KEY = "row_key"
+SURE = 0.9  # a language with such a score replaces the given one
 
 
 def keyed(docs: DataFrame) -> DataFrame:
@@ -44,16 +45,19 @@ def _without_others(docs: DataFrame, groups: DataFrame, chosen: Column) -> DataF
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without text or without a letter in it; name the language of those that lack one.
+    """Keep documents that are in a language, and name that language.
 
-    Without any labelled document there is nothing to learn from, and languages stay null.
+    Null and empty texts and texts without a letter go, and so does what is surely encoded data.
+    ``lang`` becomes the identified language where that is sure or none was given.  Without any
+    labelled document there is nothing to learn from, and all texts with letters stay as they are.
     """
     docs = keyed(docs).where(F.col("text").rlike(r"\p{L}"))
-    found = identify_languages(docs, F.lit(True), id_col=KEY).where(F.col("lang_pred") != UNKNOWN)
-    nameless = broadcast_if_small(stored(docs.where("lang is null").select(KEY), "nameless"))
-    named = stored(found.withColumnRenamed("id", KEY).join(nameless, KEY, "left_semi").select(KEY, "lang_pred"), "named")
-    return docs.join(broadcast_if_small(named), KEY, "left") \
-        .withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    found = stored(identify_languages(docs, F.lit(True), id_col=KEY, encoded=True).withColumnRenamed("id", KEY), "languages")
+    sure, known = F.col("score") >= SURE, F.col("lang_pred") != UNKNOWN
+    named = found.join(docs.select(KEY, "lang"), KEY).where((sure | F.col("lang").isNull()) & ~F.col("lang_pred").eqNullSafe(F.col("lang"))) \
+        .select(KEY, F.when(known, F.col("lang_pred")).alias("named"), (sure & ~known).alias("rejected"))
+    return docs.join(broadcast_if_small(stored(named, "named")), KEY, "left").where(~F.coalesce("rejected", F.lit(False))) \
+        .withColumn("lang", F.coalesce("named", "lang")).select(docs.columns)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

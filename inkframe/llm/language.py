@@ -7,6 +7,8 @@ bounded sample of labelled windows and applied to every window of every text.
 
 from __future__ import annotations
 
+import base64
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -121,6 +123,17 @@ def training_windows(docs: DataFrame, usable: Column, per_language: int, id_col:
     return windows, found["lang"].to_pylist()
 
 
+def encoded_windows(windows: np.ndarray) -> np.ndarray:
+    """What the windows look like as encoded data, which has letters but is in no language."""
+    ways = (base64.b64encode, base64.b16encode, base64.b32encode, base64.b85encode, lambda text: text.hex().encode(),
+            lambda text: base64.b64encode(zlib.compress(text)))
+    out = np.zeros_like(windows)
+    for k, window in enumerate(windows):
+        text = ways[k % len(ways)](bytes(window[window > 0]))[:WINDOW]
+        out[k, : len(text)] = np.frombuffer(text, np.uint8)
+    return out
+
+
 def _window_scores(net: ByteConvolution, tables, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Mean log probability of each language over all windows of each text, by bytes."""
     sizes = np.diff(bounds)
@@ -148,13 +161,15 @@ def _window_scores(net: ByteConvolution, tables, data: np.ndarray, bounds: np.nd
 
 
 def identify_languages(docs: DataFrame, usable: Column, per_language: int = 1500, id_col: str = "doc_id",
-                       text_col: str = "text", lang_col: str = "lang") -> DataFrame:
+                       text_col: str = "text", lang_col: str = "lang", encoded: bool = False) -> DataFrame:
     """Learn from the labelled rows that are ``usable`` and predict every row's language.
 
     The network is fitted on about ``per_language`` windows of each language; every
     window of every text is scored.  Returns id, lang_pred and score (0 to 1), one row
     for each row.  Null texts and texts without a letter get ``und`` and 0, and so do
-    all rows when nothing is labelled.  Other columns are not read.
+    all rows when nothing is labelled.  With ``encoded``, the network also learns to tell
+    encoded data, such as base64, from languages and names it ``und`` too, with a score.
+    Other columns are not read.  A text takes about 20 times its size in a task.
     """
     limit_batches(docs.sparkSession)
     windows, labels = training_windows(docs, usable, per_language, id_col, text_col, lang_col)
@@ -162,6 +177,9 @@ def identify_languages(docs: DataFrame, usable: Column, per_language: int = 1500
                        F.when(F.col(text_col).rlike(r"\p{L}"), F.col(text_col)).alias("text"))
     if not labels:
         return rows.select("id", F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
+    if encoded:
+        some = windows[:: len(set(labels))]
+        windows, labels = np.concatenate([windows, encoded_windows(some)]), [*labels, *[UNKNOWN] * len(some)]
     net = rows.sparkSession.sparkContext.broadcast(train(windows, labels))
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -23,12 +23,12 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from inkframe.llm.tables import limit_batches, stored
+from inkframe.llm.tables import discard, limit_batches, stored
 from inkframe.llm.words import pieces, text_bytes, word_hashes
 
 END = np.uint64(0x5DEECE66D)  # the end of a text counts as a word, and as the context of the first word
 FREQUENT = 400_000  # words known in every task, 32 bytes each
-BUCKET_WORDS = 2_000_000
+BUCKET_WORDS = 3_000_000
 CHUNK_BYTES, CHUNK_TEXTS = 16_000_000, 200_000
 STRENGTH = 1.0
 ROUNDS, SWEEPS, SAMPLES = 2, 3, 4
@@ -36,28 +36,32 @@ UNSEEN, LAST = np.uint64(2**32 - 1), np.uint64(2**64 - 1)
 PAIRS = "bucket int, scored boolean, size int, rare binary, context binary, word binary, n binary, more binary, ids array<bigint>"
 
 
-def tokens(piece: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+def tokens(held: list[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
     """Words with an end after each text, and where each text starts."""
-    hashes, at = word_hashes(*text_bytes(piece.column(1)))
-    starts = np.concatenate([[0], np.cumsum(np.diff(at) + 1)])
-    words = np.full(starts[-1], END, np.uint64)
-    inner = np.ones(len(words), bool)
-    inner[starts[1:] - 1] = False
-    words[inner] = hashes
-    return words, starts
-
-
-def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The batches joined up to chunks, as larger ones repeat fewer pairs."""
+    found, sizes = [], [np.zeros(1, np.int64)]
+    for piece in held:
+        hashes, at = word_hashes(*text_bytes(piece.column(1)))
+        size = np.diff(at) + 1
+        words = np.full(len(hashes) + len(size), END, np.uint64)
+        inner = np.ones(len(words), bool)
+        inner[np.cumsum(size) - 1] = False
+        words[inner] = hashes
+        found.append(words)
+        sizes.append(size)
+    return np.concatenate(found), np.cumsum(np.concatenate(sizes))
+
+
+def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]:
+    """The batches gathered in chunks, as larger ones repeat fewer pairs."""
     held, size, texts = [], 0, 0
     for piece in pieces(batches):
         if held and (size + piece.nbytes > CHUNK_BYTES or texts + len(piece) > CHUNK_TEXTS):
-            yield pa.concat_batches(held)
+            yield held
             held, size, texts = [], 0, 0
         held.append(piece)
         size, texts = size + piece.nbytes, texts + len(piece)
     if held:
-        yield pa.concat_batches(held)
+        yield held
 
 
 def _packed(numbers: np.ndarray) -> bytes:
@@ -118,18 +122,26 @@ def deal(texts: DataFrame, known: Broadcast, buckets: int, scored: bool) -> Data
         frequent = len(names)
         for chunk in chunks(batches):
             words, starts = tokens(chunk)
+            id_column = pa.chunked_array([piece.column(0) for piece in chunk])
             at = np.searchsorted(names, words)
             far = np.append(names, np.uint64(0))[at] != words
             far |= at == frequent
             rare, place = np.unique(words[far], return_inverse=True)
             at[far] = frequent + place
-            at = at.astype(np.uint64)
+            del words, far, place
+            at = at.view(np.uint64)
             bits = np.uint64((frequent + len(rare)).bit_length())
-            low = np.uint64(len(chunk).bit_length() if scored else 0)
-            key = ((np.roll(at, 1) << bits) | at) << low
+            low = np.uint64(len(id_column).bit_length() if scored else 0)
+            key = np.roll(at, 1)  # steps in place, as these are the largest arrays of a task
+            key <<= bits
+            key |= at
+            key <<= low
+            del at
             if scored:
-                key |= np.repeat(np.arange(len(chunk), dtype=np.uint64), np.diff(starts))
-            key, n = np.unique(key, return_counts=True)
+                key |= np.repeat(np.arange(len(id_column), dtype=np.uint64), np.diff(starts))
+            key.sort()
+            first = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
+            key, n = key[first], np.diff(np.append(first, len(key)))
             one = np.uint64(1)
             text, word, context = key & ((one << low) - one), (key >> low) & ((one << bits) - one), key >> (low + bits)
             # Hashes are spread evenly; a frequent context's pairs are dealt by both words.
@@ -145,7 +157,7 @@ def deal(texts: DataFrame, known: Broadcast, buckets: int, scored: bool) -> Data
                 here, ids = text[rows], None
                 if scored:
                     there, here = np.unique(here, return_inverse=True)
-                    ids = chunk.column(0).take(pa.array(there.astype(np.int64)))
+                    ids = id_column.take(pa.array(there.astype(np.int64))).combine_chunks()
                 yield _batch(_row(int(bucket), frequent, rare, context[rows], word[rows], n[rows], here, ids))
 
     return texts.mapInArrow(count, PAIRS)
@@ -288,7 +300,9 @@ def parent(restaurants: DataFrame, known: Broadcast) -> tuple[DataFrame, dict]:
                       for _ in range(SAMPLES)) / SAMPLES
             yield pa.RecordBatch.from_arrays([*batch.columns[:4], pa.array(own, pa.float64())], ["word", "n", "tables", "served", "own"])
 
-    words = stored(words.mapInArrow(seated, "word bigint, n double, tables double, served double, own double"), "words")
+    counts = words
+    words = stored(counts.mapInArrow(seated, "word bigint, n double, tables double, served double, own double"), "words")
+    discard(counts)
     totals["spare"] = (STRENGTH + top * (words.agg(F.sum("own")).first()[0] or 0.0)) * uniform / (STRENGTH + totals["served"])
     chance = (F.col("served") - top * F.col("own")) / (STRENGTH + totals["served"]) + totals["spare"]
     return words.select("word", F.col("n").cast("bigint").alias("n"), "tables", F.log10(chance).alias("chance")), totals
@@ -343,8 +357,11 @@ def _model(texts: DataFrame) -> tuple[DataFrame, DataFrame, dict, Broadcast, int
     words, totals = parent(restaurants, known)
     known = _shared(words, totals, names)
     for _ in range(ROUNDS):
+        before = restaurants, words
         restaurants = reseat(restaurants, known)
         words, totals = parent(restaurants, known)
+        for table in before:
+            discard(table)
         known = _shared(words, totals, names)
     return restaurants, words, totals, known, buckets
 

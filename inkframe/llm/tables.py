@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inkframe.session import scratch_path
 
+_written: set[str] = set()  # names of the folders that this run has made, each unique
+
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "labels": "doc_id bigint, quality int, toxic int",
@@ -30,9 +34,21 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """
     path = scratch_path(df.sparkSession, name)
     df.write.option("compression", "zstd").parquet(path)
+    _written.add(os.path.basename(path))
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def discard(df: DataFrame) -> None:
+    """Remove the table behind ``df``, written by :func:`stored` in this run, when nothing reads it any more."""
+    context = df.sparkSession.sparkContext
+    for folder in {file.rsplit("/", 1)[0] for file in df.inputFiles()}:
+        name = folder.rsplit("/", 1)[1]
+        if name in _written:
+            path = context._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
+            _written.remove(name)
+
+
 def broadcast_if_small(df: DataFrame, most_rows: int = 500_000) -> DataFrame:
     """Mark a stored table of keys for broadcast if it has few rows; else the planner joins by shuffle."""
     return F.broadcast(df) if df.count() <= most_rows else df

@@ -3,6 +3,7 @@
 All texts here are made up for the tests.
 """
 
+import base64
 import random
 
 import pytest
@@ -41,6 +42,18 @@ def test_missing_languages_are_named(spark, tmp_path):
     assert sorted((r["doc_id"], r["lang"]) for r in found) == [(k, ("aa", "bb")[k % 2]) for k in range(200)]
 
 
+def test_wrong_languages_are_corrected_and_encoded_data_goes(spark, tmp_path):
+    pick = random.Random(5)
+    say = lambda syllables: " ".join("".join(pick.choices(syllables, k=2)) for _ in range(60))
+    tongues = {"aa": ["the", "ing", "wh", "er"], "bb": ["sch", "ung", "ei", "zu"]}
+    right = {k: ("aa", "bb")[k % 2] for k in range(300)}
+    rows = [(k, say(tongues[lang]), "aabb".replace(lang, "") if k % 25 == 0 else lang) for k, lang in right.items()]
+    junk = [base64.b64encode(pick.randbytes(600)).decode(), pick.randbytes(300).hex()]
+    docs = spark.read.parquet(corpus(spark, tmp_path, rows + [(1000 + k, text, "aa") for k, text in enumerate(junk)]) + "/documents.parquet")
+    found = corpus_pipeline.keep_languages(spark, docs, str(tmp_path)).collect()
+    assert {r["doc_id"]: r["lang"] for r in found} == right
+
+
 def test_rows_without_an_id_of_their_own(spark, tmp_path, texts):
     a, b, c, d, e, f, leak, g, near = texts[:9]
     edited = near + " more"

@@ -18,6 +18,7 @@ from inkframe.llm.quality import perplexity_filter
 from inkframe.llm.sharding import kd_shards
 from inkframe.llm.tables import read_corpus
 from inkframe.llm.toxicity import score_toxicity
+from inkframe.llm.web_archive import derive_records
 from inkframe.session import scratch_path
 
 TOKENIZER = "byte_bpe_50k.json"  # below the folder that TOKENIZER_DIR names
@@ -97,3 +98,8 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of vectors of one label that are linked by a cosine of 0.93 or more."""
     return embedding_components(read_corpus(spark, data_dir, "embeddings"), cosine=0.93)
+
+
+def derived_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Metadata and plain text of every archived web response."""
+    return derive_records(read_corpus(spark, data_dir, "web_responses"))

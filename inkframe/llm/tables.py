@@ -16,6 +16,8 @@ SCHEMAS = {
     "labels": "doc_id bigint, quality int, toxic int",
     "benchmark": "item_id bigint, text string",
     "pages": "page_id bigint, url string, html string",
+    "web_responses": "response_id bigint, url string, fetched_at timestamp, status int, "
+                     "headers array<struct<name:string,value:string>>, payload binary, payload_digest string",
     "conversations": "conv_id bigint, turn bigint, role string, text string",
     "embeddings": "vec_id bigint, embedding array<float>, label int",
 }

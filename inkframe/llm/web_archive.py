@@ -102,7 +102,8 @@ def text_of(body: bytes, content_type: str) -> str | None:
     """The plain text of a body, None for binary ones; what has no type is told by its content."""
     kind = content_type.partition(";")[0].strip().lower()
     if not kind:
-        kind = "application/octet-stream" if b"\0" in body else "text/html" if body.lstrip()[:1] == b"<" else "text/plain"
+        binary = b"\0" in body and not body.startswith(tuple(mark for mark, _ in _MARKS))
+        kind = "application/octet-stream" if binary else "text/html" if body.lstrip()[:1] == b"<" else "text/plain"
     if "html" in kind or kind.endswith("xml"):
         return page_text(decoded(body, content_type))
     return decoded(body, content_type) if kind.startswith("text/") or kind.endswith(("json", "javascript")) else None

@@ -335,7 +335,9 @@ def _frequent_words(texts: DataFrame) -> tuple[np.ndarray, int]:
 
     words = stored(texts.mapInArrow(count, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n")), "counts")
     found = _frequent(words).select("word").toArrow()["word"].to_numpy()
-    return np.sort(found.view(np.uint64)), words.agg(F.sum("n")).first()[0] or 0
+    size = words.agg(F.sum("n")).first()[0] or 0
+    discard(words)
+    return np.sort(found.view(np.uint64)), size
 
 
 def _shared(words: DataFrame, totals: dict, names: np.ndarray) -> Broadcast:
@@ -430,6 +432,7 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
     dealt = restaurants.unionByName(deal(select(docs), known, buckets, scored=True))
     rows = stored(_together(dealt, buckets).mapInArrow(
         score, "id bigint, n_tokens bigint, base_score double, score double, word bigint, own double, rest double"), "scored")
+    discard(restaurants)
     count: Column = F.coalesce("n", F.lit(0))
     chance = F.coalesce(F.pow(F.lit(10.0), "chance"), F.lit(totals["spare"]))
     rare = rows.where("word is not null").join(words, "word", "left").select(

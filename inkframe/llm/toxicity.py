@@ -20,7 +20,6 @@ from inkframe.llm.tables import limit_batches
 from inkframe.llm.words import NO_LETTER, slices, text_bytes, word_hashes
 
 BEGINNINGS = (None, 4, 5)  # whole words, and their first bytes
-TERMS = 2000
 FACTORS = 6
 
 
@@ -61,8 +60,8 @@ class FactorizationMachine:
         return self.bias + x @ self.weights + pairs
 
 
-def telling_terms(terms: np.ndarray, texts: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """The terms whose presence says most about the label, by the log-likelihood ratio."""
+def telling_terms(terms: np.ndarray, texts: np.ndarray, toxic: np.ndarray, most: int) -> np.ndarray:
+    """The terms whose presence says most about the label, for or against, by the log-likelihood ratio."""
     found, place = np.unique(terms, return_inverse=True)
     pair = np.unique(place.astype(np.int64) * len(toxic) + texts)  # once for each text
     place, label = pair // len(toxic), toxic[pair % len(toxic)]
@@ -72,16 +71,16 @@ def telling_terms(terms: np.ndarray, texts: np.ndarray, toxic: np.ndarray) -> np
     with np.errstate(divide="ignore", invalid="ignore"):
         gain = np.nan_to_num(bad * np.log(bad / (total * share))) \
             + np.nan_to_num((total - bad) * np.log((total - bad) / (total * (1 - share))))
-    gain[(total < 4) | (bad < total * share)] = 0
-    best = np.argsort(-gain, kind="stable")[:TERMS]
+    gain[total < 4] = 0
+    best = np.argsort(-gain, kind="stable")[:most]
     return np.sort(found[best[gain[best] > 3]])
 
 
-def train(terms: np.ndarray, texts: np.ndarray, toxic: np.ndarray, prior: float, steps: int = 600,
-          seed: int = 3) -> FactorizationMachine:
+def train(terms: np.ndarray, texts: np.ndarray, toxic: np.ndarray, prior: float, most_terms: int = 2000,
+          steps: int = 600, seed: int = 3) -> FactorizationMachine:
     """Fit the machine with Adam; ``prior`` is the share of toxic texts outside the sample."""
     rng = np.random.default_rng(seed)
-    known = telling_terms(terms, texts, toxic)
+    known = telling_terms(terms, texts, toxic, most_terms)
     net = FactorizationMachine(known, 0.0, np.zeros(len(known)), rng.normal(0, 0.01, (len(known), FACTORS)))
     x = net.features(terms, texts, len(toxic), net.marks())
     parts = [np.array([float(np.log(toxic.mean() / (1 - toxic.mean())))]), net.weights, net.vectors]
@@ -102,13 +101,16 @@ def train(terms: np.ndarray, texts: np.ndarray, toxic: np.ndarray, prior: float,
     return net
 
 
-def _labelled_terms(docs: DataFrame, labels: DataFrame, rows: int) -> tuple[np.ndarray, ...]:
-    """Terms, texts and labels of at most about ``rows`` toxic and twice as many other documents."""
+def _labelled_terms(docs: DataFrame, labels: DataFrame, rows: int, size: int) -> tuple[np.ndarray, ...]:
+    """Terms, texts and labels of at most about ``rows`` toxic and twice as many other documents, and ``size`` bytes."""
     labels = labels.where("id is not null and toxic is not null").groupBy("id").agg(F.max("toxic").alias("toxic"))
-    counts = dict(labels.groupBy("toxic").count().collect())
+    held = docs.select("id", F.octet_length("text").alias("size")).join(labels, "id").groupBy("toxic") \
+        .agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("size"), F.lit(0)).alias("size")).collect()
+    counts = {r["toxic"]: r["n"] for r in held}
     if not counts.get(0) or not counts.get(1):
         return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0), 0.0
-    share = F.when(F.col("toxic") == 1, rows / counts[1]).otherwise(2 * rows / counts[0])
+    part = {r["toxic"]: min((2 - r["toxic"]) * rows / r["n"], size / 2 / max(r["size"], 1)) for r in held if r["toxic"] in (0, 1)}
+    share = F.when(F.col("toxic") == 1, part[1]).otherwise(part[0])
     drawn = labels.where(F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < share * (1 << 30))
 
     def terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,12 +132,13 @@ def _labelled_terms(docs: DataFrame, labels: DataFrame, rows: int) -> tuple[np.n
             counts[1] / (counts[0] + counts[1]))
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = 2000,
-                   id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> DataFrame:
+def score_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = 2000, sample_bytes: int = 100_000_000,
+                   most_terms: int = 2000, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> DataFrame:
     """Probability that each text is toxic, learned from ``labels`` (id and 0 or 1).
 
     The machine is fitted on about ``sample_rows`` toxic documents and twice as many
-    others; every term of every text is scored.  Returns id and score, one row for each
+    others, less if they hold over ``sample_bytes``, and knows the ``most_terms`` terms that
+    say most for or against toxicity; every term of every text is scored.  Returns id and score, one row for each
     row.  Null and empty texts get the score of a text without known terms; without
     labels of both kinds every score is 0.  Labels without an id or a value do not
     count, and a document labelled twice is toxic if one label says so.  Other columns
@@ -144,10 +147,10 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = 2000,
     limit_batches(docs.sparkSession)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     terms, owners, toxic, prior = _labelled_terms(
-        texts, labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("toxic")), sample_rows)
+        texts, labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("toxic")), sample_rows, sample_bytes)
     if not 0 < toxic.sum() < len(toxic):
         return texts.select("id", F.lit(0.0).alias("score"))
-    net = texts.sparkSession.sparkContext.broadcast(train(terms, owners, toxic, prior))
+    net = texts.sparkSession.sparkContext.broadcast(train(terms, owners, toxic, prior, most_terms))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         marked = net.value.marks()

@@ -262,7 +262,7 @@ def scan_strokes(starts: np.ndarray, lengths: np.ndarray, points: np.ndarray, a:
     return smoothed.astype(np.int64), keep
 
 
-def _units(column: pa.Array) -> np.ndarray:
+def decimal_units(column: pa.Array) -> np.ndarray:
     """A decimal(8,4) column in units of 10^-4; what stands for null is open."""
     column = column.cast(pa.decimal128(8, 4))
     return np.frombuffer(column.buffers()[1], np.int64).reshape(-1, 2)[column.offset : column.offset + len(column), 0]
@@ -303,7 +303,7 @@ def thin_with_arrow(packed: DataFrame, alpha=DEFAULT_ALPHA, tau=DEFAULT_TAU,
             whole = missing[ends] == missing[ends - lengths]
             alphas = np.asarray(batch.column("_a")) if alpha_col else np.full(len(batch), a)
             taus = np.asarray(batch.column("_t")) if alpha_col else np.full(len(batch), float(tau))
-            smoothed, keep = scan_strokes((ends - lengths)[whole], lengths[whole], np.stack([_units(x), _units(y)]),
+            smoothed, keep = scan_strokes((ends - lengths)[whole], lengths[whole], np.stack([decimal_units(x), decimal_units(y)]),
                                           alphas[whole], den, taus[whole], None if smooth_only else metric)
             at = np.flatnonzero(keep)
             offsets = np.searchsorted(at, np.concatenate([[0], ends])).astype(np.int32)

@@ -16,13 +16,14 @@ from inkframe.functions.geometry import COORD_TYPE, quantize_xy
 from inkframe.operators import segmentation as S
 from inkframe.operators.features import classify, feature_table
 from inkframe.plans import recognition as R
-from inkframe.session import scratch_path
+from inkframe.session import scratch_path, store
 from inkframe.sources.tables import read_table
 
 HOUR_S = 3600
 # Timestamps in written JSON keep microseconds and the UTC offset.
 TS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 SESSION_GAP_S = 300
+CHARACTER_GAP_S = 1
 
 
 def pen_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,8 +70,8 @@ def closed_strokes(events: DataFrame) -> DataFrame:
         F.element_at("pts", -1).ts.alias("last_ts"), F.size("pts").cast("long").alias("n_points"))
 
 
-def capture_events(events: DataFrame, devices: DataFrame) -> DataFrame:
-    """Quantized point arrays of completed strokes, as the capture app emits them."""
+def capture_events(events: DataFrame, devices: DataFrame, keep_end: bool = False) -> DataFrame:
+    """Quantized point arrays of completed strokes, as the capture app emits them; with ``last_ts`` if asked for."""
     dev = devices.where(F.col("client_width").isNotNull()).select("device_id", "client_width")
 
     def quantized(p: Column) -> Column:
@@ -79,7 +80,8 @@ def capture_events(events: DataFrame, devices: DataFrame) -> DataFrame:
 
     return completed(events).join(dev, "device_id").select(
         "device_id", "start_seq", F.col("pts")[0].ts.alias("started_at"),
-        F.size("pts").alias("n_points"), F.transform("pts", quantized).alias("points"))
+        F.size("pts").alias("n_points"), F.transform("pts", quantized).alias("points"),
+        *([F.element_at("pts", -1).ts.alias("last_ts")] if keep_end else []))
 
 
 def capture_strokes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -192,14 +194,13 @@ def stroke_speed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
                          F.array_max("speeds").alias("max_speed"))
 
 
-def sessions_of(strokes: DataFrame, gap_s: int = SESSION_GAP_S,
-                width_us: int = 86_400_000_000) -> DataFrame:
-    """Drawing sessions from ``(device_id, start_seq, first_ts, last_ts, n_points)``.
+def with_runs(strokes: DataFrame, gap_s: float, width_us: int = 86_400_000_000) -> DataFrame:
+    """Strokes ``(device_id, start_seq, first_ts, last_ts, ...)`` with ``run``, the time and seq at which their run began.
 
-    A session starts at a device's first stroke and whenever a stroke begins
-    more than ``gap_s`` after the previous stroke ended.  Both the previous
-    end and the current session start are running maxima, computed with the
-    chunked scan (day-wide chunks) instead of one window per device.
+    A run starts at a device's first stroke and whenever a stroke begins more than
+    ``gap_s`` after the previous stroke ended.  Both the previous end and the current
+    run's start are running maxima, computed with the chunked scan (day-wide chunks)
+    instead of one window per device.
     """
     st = strokes.withColumn("bucket", S.bucket_column(F.col("first_ts"), width_us))
     order = [F.col("first_ts"), F.col("start_seq")]
@@ -207,14 +208,42 @@ def sessions_of(strokes: DataFrame, gap_s: int = SESSION_GAP_S,
         S.Running("prev_end", F.col("last_ts"), "max", inclusive=False)])
     starts = prev.withColumn("_start", F.col("prev_end").isNull() | (
         _seconds(F.col("first_ts"), F.col("prev_end")) > gap_s))
-    tagged = S.chunked_running(starts, ["device_id"], "bucket", order, [
-        S.Running("session_start", F.when(F.col("_start"), F.col("first_ts")), "max",
-                  inclusive=True)])
-    return tagged.groupBy("device_id", "session_start").agg(
+    return S.chunked_running(starts, ["device_id"], "bucket", order, [
+        S.Running("run", F.when(F.col("_start"), F.struct("first_ts", "start_seq")), "max", inclusive=True)]) \
+        .drop("bucket", "prev_end", "_start")
+
+
+def sessions_of(strokes: DataFrame, gap_s: int = SESSION_GAP_S) -> DataFrame:
+    """Drawing sessions from ``(device_id, start_seq, first_ts, last_ts, n_points)``, parted by pauses over ``gap_s``."""
+    return with_runs(strokes, gap_s).groupBy("device_id", F.col("run.first_ts").alias("session_start")).agg(
         F.max("last_ts").alias("session_end"), F.count(F.lit(1)).alias("strokes"),
         F.sum("n_points").alias("points"))
 
 
+def read_together(captured: DataFrame, rules: DataFrame, gap_s: float = CHARACTER_GAP_S) -> DataFrame:
+    """Characters of one or more captured strokes: ``(device_id, start_seq, stroke_seqs, char)``.
+
+    A stroke that begins at most ``gap_s`` after the one before it ended belongs to the same
+    character.  The character's points are read one stroke after another, as if the pen had
+    never been lifted; ``char`` is null when no rule fits or a coordinate is missing.
+    """
+    runs = with_runs(captured.select("device_id", "start_seq", F.col("started_at").alias("first_ts"), "last_ts", "points"), gap_s)
+    parts = F.sort_array(F.collect_list(F.struct("first_ts", "start_seq", "points")))
+    characters = store(runs.groupBy("device_id", "run").agg(parts.alias("parts")).select(
+        "device_id", F.col("run.start_seq").alias("start_seq"), F.col("parts.start_seq").alias("stroke_seqs"),
+        F.flatten("parts.points").alias("points")), "characters")
+    clear = characters.where(~F.exists("points", lambda p: p["x"].isNull() | p["y"].isNull()))
+    read = classify(feature_table(R.analyze(captured_as_points(clear)), key="_sk"), rules, key="_sk") \
+        .select("_sk.device_id", "_sk.start_seq", "char")
+    return characters.drop("points").join(read, ["device_id", "start_seq"], "left")
+
+
+def recognize_multistroke(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Characters of the pointer log, drawn in one stroke or in several that follow each other closely."""
+    captured = capture_events(pen_events(spark, data_dir), read_table(spark, data_dir, "devices"), keep_end=True)
+    return read_together(captured, read_table(spark, data_dir, "char_rules"))
+
+
 def device_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions_of(closed_strokes(pen_events(spark, data_dir))).select(
         "device_id", "session_start", "session_end", "strokes", "points")

@@ -1,5 +1,6 @@
 """Readings of the pointer log against plain Python versions."""
 
+import datetime as dt
 import statistics
 from collections import Counter, defaultdict
 from decimal import Decimal
@@ -10,6 +11,7 @@ from plain_strokes import Corpus, Stroke, cut, quantize
 from pyspark.sql import functions as F
 
 from inkframe.functions.geometry import quantize_xy
+from inkframe.operators.features import RULE_BOUNDS
 from inkframe.operators.rules import default_rules
 from inkframe.plans import events as E
 
@@ -54,6 +56,42 @@ def test_daily_transcripts(spark, corpus):
     same(E.daily_transcripts(spark, corpus.folder), want)
 
 
+def test_characters_of_several_strokes(spark, corpus):
+    events = {key: points[-1]["ts"] for key, points in cut(corpus.table("pen_events")).items()}
+    characters = []
+    for (device, seq), (start, points) in sorted(captured(corpus).items(), key=lambda r: (r[0][0], r[1][0], r[0][1])):
+        last = characters[-1] if characters else None
+        if not last or last[0] != device or (start - events[device, last[1][-1]]).total_seconds() > 1:
+            characters.append(last := (device, [], []))
+        last[1].append(seq)
+        last[2].extend(points)
+    want = [(device, seqs[0], tuple(seqs), None if None in points else
+             corpus.classify(Stroke([(i, *map(Decimal, p)) for i, p in enumerate(points, 1)]))[0]) for device, seqs, points in characters]
+    same(E.recognize_multistroke(spark, corpus.folder), want)
+
+
+def test_lifting_the_pen_shortly_changes_no_character(spark):
+    """Made-up events: a line down and one to the right, drawn at once, with a short lift, and with a long one."""
+    start, rows = dt.datetime(2026, 1, 5, 12), []
+    for device, lift in enumerate([None, 0.9, 1.1]):
+        at = start
+        for i in range(40):
+            if i == 20 and lift:
+                rows.append((device, 100 + i, at, "up", None, None))
+                at += dt.timedelta(seconds=lift - 0.01)
+            at += dt.timedelta(seconds=0.01)
+            x, y = (50.0, 50.0 + 5 * i) if i < 20 else (50.0 + 5 * (i - 19), 145.0)
+            rows.append((device, i, at, "down" if not i or i == 20 and lift else "move", x, y))
+        rows.append((device, 200, at, "up", None, None))
+    events = spark.createDataFrame(rows, "device_id long, seq long, ts timestamp, kind string, x double, y double")
+    devices = spark.createDataFrame([(k, 500) for k in range(3)], "device_id long, client_width int")
+    rules = spark.createDataFrame([(1, "L", ["down", "right"]), (2, "I", ["down"]), (3, "-", ["right"])], "rule_id long, char string, prefix array<string>")
+    bounds = [c for low, high, _ in RULE_BOUNDS for c in (low, high)]
+    rules = rules.select("*", *[F.lit(None).cast("double").alias(c) for c in [*bounds, "corner_cell"]])
+    found = E.read_together(E.capture_events(events, devices, keep_end=True), rules).collect()
+    assert sorted(map(tuple, found)) == [(0, 0, [0], "L"), (1, 0, [0, 20], "L"), (2, 0, [0], "I"), (2, 20, [20], "-")]
+
+
 def test_strokes_without_a_coordinate_are_unread(spark):
     """Made-up strokes: a vertical line, the same with a missing coordinate, and a dot."""
     line = [(5, 100 - 3 * i) for i in range(20)]

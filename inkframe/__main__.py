@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from inkframe.operators.rules import default_rules
 from inkframe.plans import documents as Dc
-from inkframe.session import build_session
+from inkframe.session import build_session, materialize
 from inkframe.sources.documents import check_documents, read_document_folder
 
 
@@ -40,7 +40,7 @@ def main(argv: list[str] | None = None) -> int:
         rows = Dc.recognize_documents(spark, docs, args.out.rstrip("/"), alpha, tau)
         print(f"{rows.count()} candidate rows written to {args.out}/candidates")
         return 0
-    scored = Dc.score_documents(check_documents(docs), default_rules(spark), alpha, tau)
+    scored = materialize(Dc.score_documents(materialize(check_documents(docs)), default_rules(spark), alpha, tau))
     for r in scored.where(~F.col("passed")).orderBy("path").toLocalIterator():
         print(f"FAIL {r.path}: expected {{{r.expected}}}, got {{{r.actual}}}")
     s = Dc.score_summary(scored).first()

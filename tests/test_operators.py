@@ -5,6 +5,7 @@ All points, events and paths here are made up for the tests.
 
 from decimal import Decimal
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,7 +14,7 @@ from inkframe.operators import directions as D
 from inkframe.plans import events as E
 from inkframe.operators.points import check_strokes, pack_points, unpack, validation_report
 from inkframe.operators.rules import default_rules, match_prefix, normalize_rules
-from inkframe.operators.scans import smoothed_array, thinned_array
+from inkframe.operators.scans import smoothed_array, thin_with_arrow, thinned_array
 from inkframe.plans import recognition as R
 
 PT = "stroke_id long, pos int, x double, y double"
@@ -212,3 +213,16 @@ def test_arrow_kernel_equals_jvm_fold(spark, alpha, tau, metric):
                                                .alias("k")).collect()}
     arrow = {r.stroke_id: r.kept for r in thin_with_arrow(df, alpha, tau, metric).collect()}
     assert jvm == arrow
+
+
+def test_long_strokes_reach_python_in_small_batches(spark):
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    point = F.struct(F.lit(1).alias("pos"), F.lit("1.5").cast("decimal(8,4)").alias("x"), F.lit("2.5").cast("decimal(8,4)").alias("y"))
+    strokes = spark.range(0, 400, 1, 1).select(F.col("id").alias("stroke_id"), F.array_repeat(point, 5_000).alias("pts"))
+
+    def points_of(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([len(batch.column("pts").flatten())])], ["n"])
+
+    sizes = [r.n for r in thin_with_arrow(strokes).select("pts").mapInArrow(points_of, "n long").collect()]
+    assert sum(sizes) == 2_000_000 and max(sizes) < 500_000

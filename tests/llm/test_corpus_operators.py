@@ -18,8 +18,9 @@ from inkframe.llm.decontamination import find_contained_items
 from inkframe.llm.exact_dedup import DigestIndex
 from inkframe.llm.language import identify_languages
 from inkframe.llm.packing import pack
-from inkframe.llm.quality import kneser_ney, perplexity_filter
+from inkframe.llm.quality import WORDS, chances, count_ngrams, perplexity_filter
 from inkframe.llm.sharding import kd_shards
+from inkframe.llm.tables import stored
 from inkframe.llm.toxicity import score_toxicity
 from inkframe.llm.words import text_bytes, word_hashes
 from inkframe.session import scratch_path
@@ -172,9 +173,14 @@ def test_toxicity_learns_pairs(spark):
 
 
 def test_quality_filter(spark):
-    assert np.allclose((10.0 ** kneser_ney(np.random.default_rng(1).integers(0, 3, 64**4)).reshape(-1, 64)).sum(axis=1), 1, atol=1e-4)
     pick = random.Random(8)
     good = [(k, spoken(pick, ["the", "ing", "wh", "er"], 80)) for k in range(300)]
+    found, _, unknown, _ = chances(stored(count_ngrams(table(spark, good)), "counts"))
+    sums = [[found[0].agg(F.sum("chance") + unknown).first()[0]]]  # after each context, the chances of all words add up to 1
+    for k in (2, 3):
+        whole = F.sum("chance") + F.first("spare") * (1 - F.sum("below"))
+        sums.append([r[-1] for r in found[k - 1].groupBy(*WORDS[-k:-1]).agg(whole).collect()])
+    assert len(sums[2]) > len(sums[1]) > 4 and np.allclose(np.concatenate(sums), 1, atol=1e-4)
     bad = [(1000 + k, t.replace(" ", " $%& #")) for k, t in good[:50]]
     trusted = spark.createDataFrame([(k, 1) for k in range(150)], "doc_id bigint, lang int")
     kept = {r["id"]: r["kept"] for r in perplexity_filter(table(spark, good + bad), trusted).collect()}

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from zlib import crc32
 
 import pytest
 
@@ -10,22 +11,15 @@ from inkframe.llm.quality import perplexity_filter
 SCHEMA = "doc_id bigint, text string, lang string"
 
 
-def sign(byte):
-    if byte >= 128:
-        return 31 if byte >= 192 else 32 + byte % 32
-    char = chr(byte)
-    return ord(char.lower()) - 96 if char.isalpha() else 27 if char.isdigit() else 28 if char.isspace() else 29 if char in ".," else 30
-
-
 def grams(text):
-    signs = [0, 0, 0, *map(sign, text.encode())]
-    return [tuple(signs[i : i + 4]) for i in range(len(signs) - 3)]
+    words = ["<s>", "<s>", *text.lower().split(), "</s>"]
+    return [tuple(words[i : i + 3]) for i in range(len(words) - 2)]
 
 
 def plain_model(texts):
     """A function that gives the chance of a gram's last sign, with counts held in dictionaries."""
     levels = [Counter(g for t in texts for g in grams(t))]
-    while len(levels) < 4:
+    while len(levels) < 3:
         levels.append(Counter(g[1:] for g in levels[-1]))
     off, total, spare = [], [], []
     for level in levels:
@@ -41,7 +35,7 @@ def plain_model(texts):
         spare.append(rest)
 
     def chance(gram, k=0):
-        below = chance(gram[1:], k + 1) if len(gram) > 1 else 1 / 64
+        below = chance(gram[1:], k + 1) if len(gram) > 1 else 1 / (len(levels[-1]) + 1)
         n = total[k][gram[:-1]]
         return (levels[k][gram] - off[k](levels[k][gram]) + spare[k][gram[:-1]] * below) / n if n else below
 
@@ -50,8 +44,8 @@ def plain_model(texts):
 
 def test_perplexity_equals_plain_model(spark):
     rng = random.Random(2)
-    texts = {k: " ".join("".join(rng.choices(["the", "ing", "é", "мы", "7", "."], k=3)) for _ in range(20)) for k in range(40)}
-    chance = plain_model([t for k, t in texts.items() if k < 25])
+    texts = {k: " ".join("".join(rng.choices(["the", "Ing", "é", "мы", "7", "."], k=rng.choice([1, 1, 1, 3]))) for _ in range(20)) for k in range(40)}
+    chance = plain_model([t for k, t in texts.items() if k < 25 and crc32(str(k).encode()) % 10])
     docs = spark.createDataFrame([(k, t, "en") for k, t in texts.items()], SCHEMA)
     trusted = spark.range(25).withColumnRenamed("id", "doc_id")
     for r in perplexity_filter(docs, trusted).collect():

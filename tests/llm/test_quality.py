@@ -1,5 +1,6 @@
 """The quality filter against a plain Kneser-Ney model, and on junk in several scripts; all texts are made up."""
 
+import os
 import random
 from collections import Counter
 from zlib import crc32
@@ -7,6 +8,7 @@ from zlib import crc32
 import pytest
 
 from inkframe.llm.quality import perplexity_filter
+from inkframe.session import checkpoint_root
 
 SCHEMA = "doc_id bigint, text string, lang string"
 
@@ -64,3 +66,11 @@ def test_shuffled_letters_are_junk(spark, syllables):
     docs = spark.createDataFrame([(k, t, "xx") for k, t in enumerate(good + junk)], SCHEMA)
     kept = {r["id"]: r["kept"] for r in perplexity_filter(docs, spark.range(150).withColumnRenamed("id", "doc_id")).collect()}
     assert sum(kept[k] for k in range(300)) > 285 and not any(kept[k] for k in range(300, 350))
+
+
+def test_only_the_scores_stay_on_disk(spark):
+    folder = checkpoint_root(spark).removeprefix("file:")
+    before = set(os.listdir(folder))
+    docs = spark.createDataFrame([(k % 30, f"one two w{k}", "en") for k in range(40)] + [(None, "one", None)], SCHEMA)
+    assert perplexity_filter(docs, spark.range(20).withColumnRenamed("id", "doc_id")).count() == 41
+    assert {name.split("-")[0] for name in set(os.listdir(folder)) - before} == {"trusted", "perplexity"}
